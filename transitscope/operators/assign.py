@@ -23,6 +23,7 @@ from transitscope.config import CAP, RADIUS_KM
 from transitscope.functions.geo import haversine_km
 from transitscope.operators.spatial import (
     nearest,
+    nearest_candidates,
     radius_candidates,
     radius_join,
     target_stats,
@@ -43,7 +44,7 @@ def _station_targets(stations: DataFrame) -> DataFrame:
 
 def nearest_station(sites: DataFrame, stations: DataFrame) -> DataFrame:
     """Each site's nearest station (ties: smaller lat, then lon) and its distance."""
-    found = nearest(sites, _station_targets(stations), tie_cols=["t_lat", "t_lon"], out_col="_n")
+    found = nearest(sites, _station_targets(stations), key_cols=["site_id"], tie_cols=["t_lat", "t_lon"], out_col="_n")
     return found.select(
         "site_id",
         F.col("_n.t_lat").alias("station_lat"),
@@ -227,18 +228,17 @@ def site_to_site_flows(od: DataFrame, sites: DataFrame, radius_km: float = RADIU
 
 
 def trip_nearest_station(od: DataFrame, stations: DataFrame) -> DataFrame:
-    """For each OD row, the nearest station to its start and to its end, with distances."""
-    targets = _station_targets(stations)
-    stats = target_stats(targets, "t_lat")
-    x = nearest(
-        od.select("file_name", "line_no", *COORDS), targets, tie_cols=["t_lat", "t_lon"],
-        point_lat="start_lat", point_lon="start_lon", out_col="_s", stats=stats,
-    )
-    x = nearest(
-        x, targets, tie_cols=["t_lat", "t_lon"],
-        point_lat="end_lat", point_lon="end_lon", out_col="_e", stats=stats,
+    """For each OD row, the nearest station to its start and to its end, with distances.
+
+    Both ends go through one candidate search and one aggregation keyed by the trip.
+    """
+    sides = _trip_sides(od, ["file_name", "line_no"])
+    cands = nearest_candidates(sides, _station_targets(stations), tie_cols=["t_lat", "t_lon"], out_col="_n")
+    best = cands.groupBy("file_name", "line_no").agg(
+        F.min(F.when(F.col("side") == "start", F.col("_n"))).alias("_s"),
+        F.min(F.when(F.col("side") == "end", F.col("_n"))).alias("_e"),
     )
-    return x.select(
+    return best.select(
         "file_name", "line_no",
         F.col("_s.t_lat").alias("start_station_lat"), F.col("_s.t_lon").alias("start_station_lon"),
         F.col("_s.km").alias("start_km"),
@@ -276,8 +276,12 @@ def route_reach(od: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM
 
 
 def station_demand(points: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
-    """Per station: in-box points whose nearest station it is, and those under the radius."""
-    found = nearest(points.select("lat", "lon"), _station_targets(stations), tie_cols=["t_lat", "t_lon"], out_col="_n")
+    """Per station: in-box points whose nearest station it is, and those under the radius.
+
+    `points` must carry its row key (file_name, line_no, side).
+    """
+    key = ["file_name", "line_no", "side"]
+    found = nearest(points, _station_targets(stations), key_cols=key, tie_cols=["t_lat", "t_lon"], out_col="_n")
     counts = found.groupBy(F.col("_n.t_lat").alias("lat"), F.col("_n.t_lon").alias("lon")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_n.km") < F.lit(radius_km)).alias("within_500m"),

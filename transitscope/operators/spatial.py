@@ -145,7 +145,99 @@ def radius_candidates(
     )
 
 
-def nearest(
+def _cell_half_span_km(lat_cell: float, lon_cell: float) -> Column:
+    """Upper bound on the distance from a cell's center to any point of the cell.
+
+    Walking along the meridian and then along the parallel nearest the equator bounds the
+    great-circle distance. Expects the column _ci (the cell's latitude index).
+    """
+    lo = F.col("_ci") * F.lit(lat_cell)
+    hi = lo + F.lit(lat_cell)
+    low_abs = F.when((lo <= 0) & (hi >= 0), F.lit(0.0)).otherwise(F.least(F.abs(lo), F.abs(hi)))
+    return F.lit(EARTH_RADIUS_KM) * (
+        F.lit(math.radians(lat_cell) / 2) + F.cos(F.radians(low_abs)) * F.lit(math.radians(lon_cell) / 2)
+    ) * F.lit(1 + 1e-9)
+
+
+def _lambda_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """haversine_km written so that each sine and cosine appears once.
+
+    Lambdas run without generated code and without common-subexpression elimination, so
+    this form is several times cheaper there; the value is the same formula.
+    """
+    a = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
+        F.sin(F.radians(lon2 - lon1) / 2), 2
+    )
+    return F.aggregate(
+        F.array(a),
+        F.lit(0.0),
+        lambda acc, x: acc + F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(F.least(x, F.lit(1.0))), F.sqrt(F.lit(1.0) - F.least(x, F.lit(1.0)))),
+    )
+
+
+# Reach of the candidate block around a cell, in cells.
+_BLOCK_REACH = 3
+
+
+def _exact_cell_lists(
+    targets: DataFrame, order: list[str], target_lat: str, target_lon: str, lat_cell: float, lon_cell: float
+) -> DataFrame:
+    """Per cell: a short candidate list that contains the nearest target of every point in
+    the cell, for the cells where that can be proven from the block around the cell.
+
+    With d1 the distance from the cell's center to its closest block target and h the cell's
+    half span, every point of the cell has a target within d1 + h; when that is less than
+    the distance from the cell to anything outside its block, the nearest target is in the
+    block and within d1 + 2h of the center. Cells that fail the test are left to a coarser
+    grid. All of this runs on the small side.
+    """
+    r = _BLOCK_REACH
+    shifts = F.array(
+        F.lit(0.0),
+        F.when(F.col(target_lon) + (r + 1) * lon_cell >= 180.0, F.lit(-360.0)),
+        F.when(F.col(target_lon) - (r + 1) * lon_cell <= -180.0, F.lit(360.0)),
+    )
+    offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in range(-r, r + 1) for j in range(-r, r + 1)])
+    copies = (
+        targets.withColumn("_shift", F.explode(F.filter(shifts, lambda x: x.isNotNull())))
+        .withColumn("_off", F.explode(offsets))
+        .withColumn("_ci", cell_index(F.col(target_lat), lat_cell) + F.col("_off.di"))
+        .withColumn("_cj", cell_index(F.col(target_lon) + F.col("_shift"), lon_cell) + F.col("_off.dj"))
+    )
+    c_lat = (F.col("_ci") + F.lit(0.5)) * F.lit(lat_cell)
+    c_lon = (F.col("_cj") + F.lit(0.5)) * F.lit(lon_cell)
+    # Distances from each cell's center are plain columns here, so they run in generated code.
+    lists = (
+        copies.withColumn("_d", haversine_km(c_lat, c_lon, F.col(target_lat), F.col(target_lon)))
+        .groupBy("_ci", "_cj")
+        .agg(
+            F.min("_d").alias("_d1"),
+            F.collect_list(F.struct(F.col("_d"), F.struct(*[F.col(c) for c in order]).alias("t"))).alias("_c"),
+        )
+    )
+    half = _cell_half_span_km(lat_cell, lon_cell)
+    far_lat = F.greatest(F.abs(F.col("_ci") * F.lit(lat_cell)), F.abs((F.col("_ci") + 1) * F.lit(lat_cell)))
+    outside = _outside_reach_km(far_lat, lat_cell, lon_cell, r)
+    limit = (F.col("_d1") + F.lit(2.0) * half) * F.lit(1 + 1e-9) + F.lit(1e-9)
+    return (
+        lists.filter(F.col("_d1") + half < outside * F.lit(1 - 1e-9))
+        .withColumn("_c", F.transform(F.filter(F.col("_c"), lambda e: e["_d"] <= limit), lambda e: e["t"]))
+        .select("_ci", "_cj", "_c")
+    )
+
+
+def _outside_reach_km(lat: Column, lat_cell: float, lon_cell: float, reach: int) -> Column:
+    """Lower bound on the distance from a point at latitude `lat` in a cell to anything
+    outside the block of cells within `reach` of it (see outside_block_km)."""
+    lat_bound = EARTH_RADIUS_KM * math.radians(reach * lat_cell)
+    band = F.least(F.abs(lat) + F.lit((reach + 1) * lat_cell), F.lit(90.0))
+    half_angle = min(reach * lon_cell, 180.0)
+    s = F.cos(F.radians(band)) * F.lit(math.sin(math.radians(half_angle) / 2.0))
+    lon_bound = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(s, F.lit(1.0)))
+    return F.least(F.lit(lat_bound), lon_bound)
+
+
+def nearest_candidates(
     points: DataFrame,
     targets: DataFrame,
     *,
@@ -155,50 +247,96 @@ def nearest(
     target_lat: str = "t_lat",
     target_lon: str = "t_lon",
     out_col: str = "nearest",
-    cell_km: float = 2.0,
+    levels_km: tuple[float, ...] = (1.0, 4.0),
     stats: TargetStats | None = None,
 ) -> DataFrame:
-    """Adds `out_col`: struct(km, *target columns) of the nearest target to each point.
+    """Point rows paired with a short list of candidate targets, one row per candidate.
+
+    `out_col` is struct(km, *target columns) with `tie_cols` first, so the minimum of
+    `out_col` over a point's rows is its nearest target, ties going to the smallest
+    `tie_cols`. Callers take that minimum grouped by their own point key, which lets one
+    aggregation both pick the nearest target and do the caller's counting.
 
-    Ties on distance go to the smallest `tie_cols` (target columns, in order). Points with
-    null or NaN coordinates get null. The result is exact; see the module notes.
+    A point looks up its cell's proven candidate list (see _exact_cell_lists) on the finest
+    grid that has one; points with none (far from every target) are compared with the full
+    target list. Each lookup is a broadcast hash join whose key is null for points already
+    served, and distances are computed in generated code on the joined rows. Points with
+    null or NaN coordinates get a single row with a null `out_col`.
     """
     stats = stats or target_stats(targets, target_lat)
     if not stats.broadcast:
         raise ValueError(
-            f"nearest() needs a target side of at most {BROADCAST_MAX_ROWS} rows; got {stats.rows}"
+            f"nearest search needs a target side of at most {BROADCAST_MAX_ROWS} rows; got {stats.rows}"
         )
     tcols = targets.columns
-    order = [c for c in tie_cols] + [c for c in tcols if c not in tie_cols]
-    reach = stats.max_abs_lat
-    lat_cell, lon_cell = radius_cell_sizes(cell_km, reach)
+    order = list(tie_cols) + [c for c in tcols if c not in tie_cols]
     plat, plon = F.col(point_lat), F.col(point_lon)
+    valid = plat.isNotNull() & plon.isNotNull() & ~F.isnan(plat) & ~F.isnan(plon)
 
-    def cand(t: Column) -> Column:
-        return F.struct(
-            haversine_km(plat, plon, t[target_lat], t[target_lon]).alias("km"),
-            *[t[c].alias(c) for c in order],
+    df = points.withColumn("_t", F.lit(None))
+    for level, cell_km in enumerate(levels_km):
+        lat_cell, lon_cell = radius_cell_sizes(cell_km, stats.max_abs_lat)
+        ci, cj, t = f"_ci{level}", f"_cj{level}", f"_t{level}"
+        lists = _exact_cell_lists(targets, order, target_lat, target_lon, lat_cell, lon_cell).select(
+            F.col("_ci").alias(ci), F.col("_cj").alias(cj), F.explode("_c").alias(t)
+        )
+        pending = valid & F.col("_t").isNull()
+        df = (
+            df.withColumn(ci, F.when(pending, cell_index(plat, lat_cell)))
+            .withColumn(cj, F.when(pending, cell_index(plon, lon_cell)))
+            .join(F.broadcast(lists), [ci, cj], "left")
+            .withColumn("_t", F.coalesce(F.col("_t"), F.col(t)))
+            .drop(ci, cj, t)
         )
-
     packed = F.struct(*[F.col(c) for c in order])
-    index = (
-        _block_copies(targets, target_lat, target_lon, lat_cell, lon_cell)
-        .groupBy("_ci", "_cj")
-        .agg(F.collect_list(packed).alias("_cands"))
+    everything = targets.agg(F.collect_list(packed).alias("_all"), F.min(F.lit(0)).alias("_kx"))
+    fallback = F.array_min(
+        F.transform(
+            F.col("_all"),
+            lambda t: F.struct(_lambda_km(plat, plon, t[target_lat], t[target_lon]).alias("km"), *[t[c].alias(c) for c in order]),
+        )
+    )
+    direct = F.struct(
+        haversine_km(plat, plon, F.col("_t")[target_lat], F.col("_t")[target_lon]).alias("km"),
+        *[F.col("_t")[c].alias(c) for c in order],
     )
-    everything = targets.agg(F.collect_list(packed).alias("_all")).withColumn("_k2", F.lit(0))
-
-    valid = plat.isNotNull() & plon.isNotNull() & ~F.isnan(plat) & ~F.isnan(plon)
-    bound = outside_block_km(plat, lat_cell, lon_cell) * F.lit(1 - 1e-9)
-    best1 = F.array_min(F.transform(F.col("_cands"), cand))
-    resolved = F.coalesce(F.col("_best1.km") < bound, F.lit(False))
-    best2 = F.array_min(F.transform(F.col("_all"), cand))
-    keyed = points.withColumn("_ci", cell_index(plat, lat_cell)).withColumn("_cj", cell_index(plon, lon_cell))
     return (
-        keyed.join(F.broadcast(index), ["_ci", "_cj"], "left")
-        .withColumn("_best1", best1)
-        .withColumn("_k2", F.when(valid & ~resolved, F.lit(0)))
-        .join(F.broadcast(everything), "_k2", "left")
-        .withColumn(out_col, F.when(~valid, F.lit(None)).when(F.col("_k2").isNull(), F.col("_best1")).otherwise(best2))
-        .drop("_ci", "_cj", "_cands", "_best1", "_k2", "_all")
+        df.withColumn("_kx", F.when(valid & F.col("_t").isNull(), F.lit(0)))
+        .join(F.broadcast(everything), "_kx", "left")
+        .withColumn(
+            out_col,
+            F.when(F.col("_t").isNotNull(), direct).when(F.col("_kx").isNotNull(), fallback),
+        )
+        .drop("_t", "_kx", "_all")
+    )
+
+
+def nearest(
+    points: DataFrame,
+    targets: DataFrame,
+    *,
+    key_cols: list[str],
+    tie_cols: list[str],
+    point_lat: str = "lat",
+    point_lon: str = "lon",
+    target_lat: str = "t_lat",
+    target_lon: str = "t_lon",
+    out_col: str = "nearest",
+    stats: TargetStats | None = None,
+) -> DataFrame:
+    """key_cols plus `out_col` = struct(km, *target columns) of each point's nearest target.
+
+    `key_cols` must identify a point row. The choice is exact; see nearest_candidates.
+    """
+    cands = nearest_candidates(
+        points.select(*key_cols, point_lat, point_lon) if point_lat not in key_cols else points.select(*key_cols),
+        targets,
+        tie_cols=tie_cols,
+        point_lat=point_lat,
+        point_lon=point_lon,
+        target_lat=target_lat,
+        target_lon=target_lon,
+        out_col=out_col,
+        stats=stats,
     )
+    return cands.groupBy(*key_cols).agg(F.min(out_col).alias(out_col))
