@@ -7,11 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitscope.config import CITY_BOX
+from transitscope import storage
+from transitscope.config import CITY_BOX, PRESETS, SAVED_TABLE_K, SAVED_TABLE_MAX_ITER
 from transitscope.operators import assign as A
+from transitscope.operators import cluster as C
+from transitscope.operators import layers as L
 from transitscope.operators import stations as S
 from transitscope.operators import trips as T
+from transitscope.plans import pipeline as P
 from transitscope.sources import feeds as FD
+from transitscope.sources import formats as FM
 from transitscope.sources.tables import (
     ENTRANCE_TABLE,
     FEED_TABLES,
@@ -260,3 +265,145 @@ def route_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return A.station_demand(inp.points(), inp.stations())
+
+
+# --- Hotspots ---------------------------------------------------------------------------
+
+
+def _hotspots(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+    feeds = PRESETS[preset].sources
+    return C.hotspots(Inputs(spark, data_dir, feeds).trips(), preset)
+
+
+def build_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hotspots(spark, data_dir, "all")
+
+
+def hotspots_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hotspots(spark, data_dir, "yellow")
+
+
+def hotspots_green(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hotspots(spark, data_dir, "green")
+
+
+def hotspots_uber(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hotspots(spark, data_dir, "uber")
+
+
+def hotspots_bike(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hotspots(spark, data_dir, "bike")
+
+
+def hotspots_motor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hotspots(spark, data_dir, "motor")
+
+
+def hotspots_from_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Refit hotspots from a saved point table (first two columns are lat, lon)."""
+    return C.fit_hotspots(FM.load_point_table(spark, table_path), SAVED_TABLE_K, SAVED_TABLE_MAX_ITER)
+
+
+def hotspots_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return C.lloyd_rounds(inp.points(), C.sites_in_box(inp.sites()), rounds=10)
+
+
+def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return C.clustering_cost(inp.points(), C.sites_in_box(inp.sites()))
+
+
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return C.cluster_sizes(inp.points(), inp.sites())
+
+
+# --- Map layers -------------------------------------------------------------------------
+
+
+def density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.density(Inputs(spark, data_dir).points())
+
+
+def overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return L.overlay(inp.sites(), inp.stations())
+
+
+def route_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.route_families(assign_routes(spark, data_dir))
+
+
+def underserved_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return L.underserved_cells(L.density(inp.points()), inp.stations())
+
+
+def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.hot_cells(L.density(Inputs(spark, data_dir).points()))
+
+
+# --- Formats: write to a fresh folder under the work root, read back ---------------------
+
+
+def points_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "points-text")
+    FM.write_points_text(Inputs(spark, data_dir).points(), path)
+    return FM.read_points_text(spark, path)
+
+
+def od_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "od-csv")
+    FM.write_od_csv(_cab(spark, data_dir).od(), path)
+    return FM.read_od_csv(spark, path)
+
+
+def stations_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "stations-text")
+    FM.write_stations_text(Inputs(spark, data_dir).stations(), path)
+    return FM.read_stations_text(spark, path)
+
+
+def assignments_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "assignments-text")
+    FM.write_assignments_text(assign_routes(spark, data_dir), path)
+    return FM.read_assignments_text(spark, path)
+
+
+def assignments_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "assignments-csv")
+    FM.export_assignments_csv(assign_routes(spark, data_dir), path)
+    return FM.read_assignments_csv(spark, path)
+
+
+def density_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = storage.fresh_dir(spark, "density-text")
+    FM.write_density_text(L.density(Inputs(spark, data_dir).points()), path)
+    return FM.read_density_text(spark, path)
+
+
+# --- Staged pipeline --------------------------------------------------------------------
+
+
+def _stage_root(spark: SparkSession, data_dir: str) -> str:
+    """One stage store per input folder under the work root, so reruns reuse stages."""
+    import hashlib
+
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{storage.work_root(spark)}/transitscope/stages-{digest}"
+
+
+def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    stages = P.run_stages(spark, data_dir, _stage_root(spark, data_dir), fixed_sites=False)
+    return stages["assignments"].read(spark)
+
+
+def run_stages_fixed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    stages = P.run_stages(spark, data_dir, _stage_root(spark, data_dir), fixed_sites=True)
+    return stages["assignments"].read(spark).select("site_id", "lat", "lon", "route", "votes")
+
+
+def materialize_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    stage = P.materialized_od(spark, data_dir, _stage_root(spark, data_dir) + "-od")
+    return stage.read(spark).select(*T.OD_COLUMNS)

@@ -10,7 +10,12 @@ from transitscope.sources.feeds_sql import SITE_CTES, STATION_CTES
 _HAV_SITE_START = hav_sql("s.lat", "s.lon", "o.start_lat", "o.start_lon")
 _HAV_SITE_END = hav_sql("s.lat", "s.lon", "o.end_lat", "o.end_lon")
 
-ASSIGN_CTES = ENDPOINT_CTES + "," + STATION_CTES + "," + SITE_CTES + f""",
+def assign_core_ctes(keys: tuple[str, ...] = ("file_name", "line_no")) -> str:
+    """Nearest station, candidates, nearby trips and the cap over CTEs named sites,
+    stations, stops and od; `keys` order the cap and identify a trip."""
+    k = ", ".join(f"o.{c}" for c in keys)
+    order = ", ".join(keys)
+    return f"""
 site_station AS (
   SELECT site_id, station_lat, station_lon, km FROM (
     SELECT s.site_id, t.lat AS station_lat, t.lon AS station_lon, {hav_sql('s.lat', 's.lon', 't.lat', 't.lon')} AS km,
@@ -20,20 +25,23 @@ cands AS (
   SELECT ss.site_id, unnest(t.routes) AS route
   FROM site_station ss JOIN stations t ON t.lat = ss.station_lat AND t.lon = ss.station_lon),
 near AS (
-  SELECT s.site_id, 'start' AS side, o.file_name, o.line_no, o.start_lat, o.start_lon, o.end_lat, o.end_lon,
+  SELECT s.site_id, 'start' AS side, {k}, o.start_lat, o.start_lon, o.end_lat, o.end_lon,
          {_HAV_SITE_START} AS km
   FROM sites s CROSS JOIN od o WHERE {_HAV_SITE_START} < 0.5
   UNION ALL
-  SELECT s.site_id, 'end' AS side, o.file_name, o.line_no, o.start_lat, o.start_lon, o.end_lat, o.end_lon,
+  SELECT s.site_id, 'end' AS side, {k}, o.start_lat, o.start_lon, o.end_lat, o.end_lon,
          {_HAV_SITE_END} AS km
   FROM sites s CROSS JOIN od o WHERE {_HAV_SITE_END} < 0.5),
 capped AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY site_id, side ORDER BY file_name, line_no) AS rn FROM near)
+    SELECT *, row_number() OVER (PARTITION BY site_id, side ORDER BY {order}) AS rn FROM near)
   WHERE rn <= 50)
 """
 
 
+ASSIGN_CTES = ENDPOINT_CTES + "," + STATION_CTES + "," + SITE_CTES + "," + assign_core_ctes()
+
+
 def _vote_ctes(source: str) -> str:
     return f""",
 dist AS (
@@ -111,3 +119,10 @@ c AS (SELECT st[1] AS lat, st[2] AS lon, count(*) AS n, count(*) FILTER (WHERE k
       FROM pn GROUP BY ALL)
 SELECT t.lat, t.lon, coalesce(c.n, 0) AS n, coalesce(c.within_500m, 0) AS within_500m
 FROM stations t LEFT JOIN c USING (lat, lon)"""
+
+ASSIGNMENTS_TEXT_ROUNDTRIP_SQL = "WITH " + ASSIGN_CTES + _vote_ctes("capped") + f""",
+assigned AS ({_ASSIGN_SELECT})
+SELECT lat, lon, route FROM assigned"""
+ASSIGNMENTS_CSV_EXPORT_SQL = "WITH " + ASSIGN_CTES + _vote_ctes("capped") + f""",
+assigned AS ({_ASSIGN_SELECT})
+SELECT lat AS latitude, lon AS longitude, route AS train_line FROM assigned"""

@@ -83,3 +83,6 @@ c AS (SELECT replace(regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '',
       FROM parsed WHERE source = 'bike' AND status <> 'header')
 SELECT line, count(DISTINCT file_name) AS files, count(*) AS copies FROM c GROUP BY line
 HAVING count(DISTINCT file_name) >= 2"""
+
+POINTS_TEXT_ROUNDTRIP_SQL = "WITH " + ENDPOINT_CTES + "SELECT lat, lon FROM points"
+OD_CSV_ROUNDTRIP_SQL = "WITH " + ENDPOINT_CTES + "SELECT start_lat, start_lon, end_lat, end_lon FROM od"
