@@ -24,8 +24,12 @@ from transitscope.functions.geo import haversine_km
 from transitscope.operators.spatial import (
     nearest,
     nearest_candidates,
+    attach_target,
+    lambda_km,
+    packed_candidate,
     radius_candidates,
     radius_join,
+    ranked_targets,
     target_stats,
 )
 from transitscope.operators.stations import route_stops
@@ -116,7 +120,7 @@ def _closest_route(far_lat: Column, far_lon: Column) -> Column:
     return F.array_min(
         F.transform(
             F.col("_stops"),
-            lambda s: F.struct(haversine_km(far_lat, far_lon, s["s_lat"], s["s_lon"]).alias("km"), s["route"].alias("route")),
+            lambda s: F.struct(lambda_km(far_lat, far_lon, s["s_lat"], s["s_lon"]).alias("km"), s["route"].alias("route")),
         )
     )
 
@@ -230,14 +234,20 @@ def site_to_site_flows(od: DataFrame, sites: DataFrame, radius_km: float = RADIU
 def trip_nearest_station(od: DataFrame, stations: DataFrame) -> DataFrame:
     """For each OD row, the nearest station to its start and to its end, with distances.
 
-    Both ends go through one candidate search and one aggregation keyed by the trip.
+    Both ends go through one candidate search and one hash aggregation keyed by the trip.
     """
+    ranked = ranked_targets(_station_targets(stations), ["t_lat", "t_lon"])
     sides = _trip_sides(od, ["file_name", "line_no"])
-    cands = nearest_candidates(sides, _station_targets(stations), tie_cols=["t_lat", "t_lon"], out_col="_n")
+    cands = nearest_candidates(sides, ranked, tie_cols=["_rank"], out_col="_c")
+    key = packed_candidate(F.col("_c"))
+    start = F.col("side") == "start"
     best = cands.groupBy("file_name", "line_no").agg(
-        F.min(F.when(F.col("side") == "start", F.col("_n"))).alias("_s"),
-        F.min(F.when(F.col("side") == "end", F.col("_n"))).alias("_e"),
+        F.min(F.when(start, key)).alias("_ks"), F.min(F.when(start, F.col("_c.km"))).alias("_kms"),
+        F.min(F.when(~start, key)).alias("_ke"), F.min(F.when(~start, F.col("_c.km"))).alias("_kme"),
     )
+    targets = ranked.select("_rank", "t_lat", "t_lon")
+    best = attach_target(best, targets, "_ks", "_kms", "_s")
+    best = attach_target(best, targets, "_ke", "_kme", "_e")
     return best.select(
         "file_name", "line_no",
         F.col("_s.t_lat").alias("start_station_lat"), F.col("_s.t_lon").alias("start_station_lon"),

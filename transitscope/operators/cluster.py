@@ -14,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitscope import storage
 from transitscope.config import CITY_BOX, PRESETS, Box
 from transitscope.functions.geo import haversine_km, in_box, sq_deg_dist
 from transitscope.operators.spatial import nearest
@@ -85,7 +86,10 @@ def lloyd_rounds(points: DataFrame, start: list[tuple[int, float, float]], round
     centers = sorted((int(c), float(a), float(b)) for c, a, b in start)
     if not centers:
         return spark.createDataFrame([], CENTER_SCHEMA + ", n bigint")
-    pts = points.select("lat", "lon")
+    # The rounds scan the points ten times: write the two columns once to the shared
+    # checkpoint folder, which also cuts the lineage back to the raw lines.
+    storage.work_root(spark)
+    pts = points.select("lat", "lon").checkpoint(eager=True)
     dec = "decimal(38,12)"
     counts: dict[int, int] = {}
     for _ in range(rounds):

@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitscope.config import BROADCAST_MAX_ROWS, EARTH_RADIUS_KM
@@ -159,7 +159,7 @@ def _cell_half_span_km(lat_cell: float, lon_cell: float) -> Column:
     ) * F.lit(1 + 1e-9)
 
 
-def _lambda_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def lambda_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """haversine_km written so that each sine and cosine appears once.
 
     Lambdas run without generated code and without common-subexpression elimination, so
@@ -293,7 +293,7 @@ def nearest_candidates(
     fallback = F.array_min(
         F.transform(
             F.col("_all"),
-            lambda t: F.struct(_lambda_km(plat, plon, t[target_lat], t[target_lon]).alias("km"), *[t[c].alias(c) for c in order]),
+            lambda t: F.struct(lambda_km(plat, plon, t[target_lat], t[target_lon]).alias("km"), *[t[c].alias(c) for c in order]),
         )
     )
     direct = F.struct(
@@ -311,6 +311,39 @@ def nearest_candidates(
     )
 
 
+# A candidate is packed into one exact decimal: the distance in units of 1e-15 km, then
+# the target's rank in tie order. Its minimum is the nearest target with ties to the lower
+# rank, and min over a decimal runs as a hash aggregate (a struct would force a sort).
+_RANK_SPAN = 1 << 21
+_KM_UNIT = 1e15
+
+
+def ranked_targets(targets: DataFrame, tie_cols: list[str]) -> DataFrame:
+    """Targets numbered 0.. in `tie_cols` order (column _rank).
+
+    The target side is bounded by the broadcast check, so one ordered window is cheap."""
+    return targets.withColumn("_rank", (F.row_number().over(Window.orderBy(*tie_cols)) - 1).cast("int"))
+
+
+def packed_candidate(cand: Column) -> Column:
+    """The decimal key of a candidate struct with fields km and _rank."""
+    km = F.floor(cand["km"] * F.lit(_KM_UNIT)).cast("decimal(38,0)")
+    return km * F.lit(_RANK_SPAN).cast("decimal(38,0)") + cand["_rank"].cast("decimal(38,0)")
+
+
+def unpacked_rank(key: Column) -> Column:
+    return (key % F.lit(_RANK_SPAN).cast("decimal(38,0)")).cast("int")
+
+
+def attach_target(df: DataFrame, ranked: DataFrame, key: str, km: str, out_col: str) -> DataFrame:
+    """Replace the packed `key` and the distance `km` by out_col = struct(km, *target cols)."""
+    tcols = [c for c in ranked.columns if c != "_rank"]
+    side = ranked.select(F.col("_rank").alias(f"{out_col}_rank"), F.struct(*tcols).alias(f"{out_col}_t"))
+    joined = df.withColumn(f"{out_col}_rank", unpacked_rank(F.col(key))).join(F.broadcast(side), f"{out_col}_rank", "left")
+    value = F.struct(F.col(km).alias("km"), *[F.col(f"{out_col}_t")[c].alias(c) for c in tcols])
+    return joined.withColumn(out_col, F.when(F.col(key).isNotNull(), value)).drop(key, km, f"{out_col}_rank", f"{out_col}_t")
+
+
 def nearest(
     points: DataFrame,
     targets: DataFrame,
@@ -326,17 +359,23 @@ def nearest(
 ) -> DataFrame:
     """key_cols plus `out_col` = struct(km, *target columns) of each point's nearest target.
 
-    `key_cols` must identify a point row. The choice is exact; see nearest_candidates.
+    `key_cols` must identify a point row; ties on distance go to the smallest `tie_cols`.
+    One hash aggregation keyed by the point picks the winner; see nearest_candidates.
     """
+    ranked = ranked_targets(targets, tie_cols)
+    cols = list(dict.fromkeys(list(key_cols) + [point_lat, point_lon]))
     cands = nearest_candidates(
-        points.select(*key_cols, point_lat, point_lon) if point_lat not in key_cols else points.select(*key_cols),
-        targets,
-        tie_cols=tie_cols,
+        points.select(*cols),
+        ranked.select("_rank", target_lat, target_lon),
+        tie_cols=["_rank"],
         point_lat=point_lat,
         point_lon=point_lon,
         target_lat=target_lat,
         target_lon=target_lon,
-        out_col=out_col,
+        out_col="_c",
         stats=stats,
     )
-    return cands.groupBy(*key_cols).agg(F.min(out_col).alias(out_col))
+    best = cands.groupBy(*key_cols).agg(
+        F.min(packed_candidate(F.col("_c"))).alias("_k"), F.min("_c.km").alias("_km")
+    )
+    return attach_target(best, ranked, "_k", "_km", out_col)

@@ -31,9 +31,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a table that arrives in fewer partitions than the session has cores.
+
+    A large input already has many splits and is returned as is; a small one (say, a single
+    Parquet row group) would otherwise run every later narrow step in one task. Filters and
+    column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A line table with exactly the columns file_name, line_no, line."""
-    return read_table(spark, data_dir, table).select("file_name", "line_no", "line")
+    return spread(read_table(spark, data_dir, table).select("file_name", "line_no", "line"))
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str, feeds=None) -> dict[str, DataFrame]:
