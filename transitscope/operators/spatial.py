@@ -207,22 +207,37 @@ def _exact_cell_lists(
     c_lat = (F.col("_ci") + F.lit(0.5)) * F.lit(lat_cell)
     c_lon = (F.col("_cj") + F.lit(0.5)) * F.lit(lon_cell)
     # Distances from each cell's center are plain columns here, so they run in generated code.
-    lists = (
-        copies.withColumn("_d", haversine_km(c_lat, c_lon, F.col(target_lat), F.col(target_lon)))
-        .groupBy("_ci", "_cj")
-        .agg(
-            F.min("_d").alias("_d1"),
-            F.collect_list(F.struct(F.col("_d"), F.struct(*[F.col(c) for c in order]).alias("t"))).alias("_c"),
-        )
+    copies = copies.withColumn("_d", haversine_km(c_lat, c_lon, F.col(target_lat), F.col(target_lon)))
+    tstruct = F.struct(*[F.col(c) for c in order])
+    # The witness of a cell is the target nearest its center.
+    witness = copies.groupBy("_ci", "_cj").agg(
+        F.min("_d").alias("_d1"),
+        F.min(F.struct(F.col("_d"), tstruct.alias("t"))).alias("_w"),
     )
+    lat0, lon0 = F.col("_ci") * F.lit(lat_cell), F.col("_cj") * F.lit(lon_cell)
+    lat1, lon1 = lat0 + F.lit(lat_cell), lon0 + F.lit(lon_cell)
+    w_lat, w_lon = F.col("_w.t")[target_lat], F.col("_w.t")[target_lon]
+
+    def lead(a, b) -> Column:
+        return haversine_km(a, b, F.col(target_lat), F.col(target_lon)) - haversine_km(a, b, w_lat, w_lon)
+
+    # The points closer to the witness W than to T form a hemisphere. A parallel edge of the
+    # cell bulges at most `bulge` km off the great circle through its corners, and the
+    # difference of two distances changes by at most twice a displacement, so T cannot be
+    # nearest anywhere in the cell when every corner is closer to W by more than 2 * bulge.
+    bulge = EARTH_RADIUS_KM * math.radians(lon_cell) ** 2 / 8.0
+    margin = F.lit(2 * bulge + 1e-9)
+    not_beaten = F.least(lead(lat0, lon0), lead(lat0, lon1), lead(lat1, lon0), lead(lat1, lon1)) <= margin
     half = _cell_half_span_km(lat_cell, lon_cell)
     far_lat = F.greatest(F.abs(F.col("_ci") * F.lit(lat_cell)), F.abs((F.col("_ci") + 1) * F.lit(lat_cell)))
     outside = _outside_reach_km(far_lat, lat_cell, lon_cell, r)
     limit = (F.col("_d1") + F.lit(2.0) * half) * F.lit(1 + 1e-9) + F.lit(1e-9)
     return (
-        lists.filter(F.col("_d1") + half < outside * F.lit(1 - 1e-9))
-        .withColumn("_c", F.transform(F.filter(F.col("_c"), lambda e: e["_d"] <= limit), lambda e: e["t"]))
-        .select("_ci", "_cj", "_c")
+        copies.join(witness, ["_ci", "_cj"])
+        .filter(F.col("_d1") + half < outside * F.lit(1 - 1e-9))
+        .filter((F.col("_d") <= limit) & not_beaten)
+        .groupBy("_ci", "_cj")
+        .agg(F.collect_list(tstruct).alias("_c"))
     )
 
 
