@@ -48,7 +48,10 @@ def _station_targets(stations: DataFrame) -> DataFrame:
 
 def nearest_station(sites: DataFrame, stations: DataFrame) -> DataFrame:
     """Each site's nearest station (ties: smaller lat, then lon) and its distance."""
-    found = nearest(sites, _station_targets(stations), key_cols=["site_id"], tie_cols=["t_lat", "t_lon"], out_col="_n")
+    found = nearest(
+        sites, _station_targets(stations), key_cols=["site_id"], tie_cols=["t_lat", "t_lon"], out_col="_n",
+        few_points=True,
+    )
     return found.select(
         "site_id",
         F.col("_n.t_lat").alias("station_lat"),

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from transitscope.config import BROADCAST_MAX_ROWS, EARTH_RADIUS_KM
 from transitscope.functions.geo import cell_index, haversine_km, outside_block_km, radius_cell_sizes
@@ -264,6 +265,7 @@ def nearest_candidates(
     out_col: str = "nearest",
     levels_km: tuple[float, ...] = (1.0, 4.0),
     stats: TargetStats | None = None,
+    few_points: bool = False,
 ) -> DataFrame:
     """Point rows paired with a short list of candidate targets, one row per candidate.
 
@@ -277,6 +279,9 @@ def nearest_candidates(
     target list. Each lookup is a broadcast hash join whose key is null for points already
     served, and distances are computed in generated code on the joined rows. Points with
     null or NaN coordinates get a single row with a null `out_col`.
+
+    With `few_points` (a short fixed list such as the proposed sites) the grids are skipped
+    and each point is compared with the full target list in one expression.
     """
     stats = stats or target_stats(targets, target_lat)
     if not stats.broadcast:
@@ -288,8 +293,9 @@ def nearest_candidates(
     plat, plon = F.col(point_lat), F.col(point_lon)
     valid = plat.isNotNull() & plon.isNotNull() & ~F.isnan(plat) & ~F.isnan(plon)
 
-    df = points.withColumn("_t", F.lit(None))
-    for level, cell_km in enumerate(levels_km):
+    t_type = StructType([targets.schema[c] for c in order])
+    df = points.withColumn("_t", F.lit(None).cast(t_type))
+    for level, cell_km in enumerate(() if few_points else levels_km):
         lat_cell, lon_cell = radius_cell_sizes(cell_km, stats.max_abs_lat)
         ci, cj, t = f"_ci{level}", f"_cj{level}", f"_t{level}"
         lists = _exact_cell_lists(targets, order, target_lat, target_lon, lat_cell, lon_cell).select(
@@ -371,6 +377,7 @@ def nearest(
     target_lon: str = "t_lon",
     out_col: str = "nearest",
     stats: TargetStats | None = None,
+    few_points: bool = False,
 ) -> DataFrame:
     """key_cols plus `out_col` = struct(km, *target columns) of each point's nearest target.
 
@@ -389,6 +396,7 @@ def nearest(
         target_lon=target_lon,
         out_col="_c",
         stats=stats,
+        few_points=few_points,
     )
     best = cands.groupBy(*key_cols).agg(
         F.min(packed_candidate(F.col("_c"))).alias("_k"), F.min("_c.km").alias("_km")
