@@ -18,7 +18,7 @@ def test_reuse_and_rebuild(spark, data_root, scratch):
     assert {k: s.path for k, s in second.items()} == {k: s.path for k, s in first.items()}
 
     third = run_stages(spark, data, root, PipelineConfig(radius_km=0.4))
-    assert third["od"].reused and third["stations"].reused and third["trips"].reused
+    assert third["od"].reused and third["stations"].reused and third["ingest"].reused
     assert not third["assignments"].reused
 
     fourth = run_stages(spark, data, root)
@@ -37,3 +37,15 @@ def test_unfinished_output_is_never_reused(spark, scratch):
     assert again.reused and again.read(spark).count() == 5
     other = store.materialize("numbers", {"n": 6}, lambda: spark.range(6))
     assert not other.reused and other.read(spark).count() == 6
+
+
+def test_ingest_stage_holds_trips_and_quarantine(spark, data_root, scratch):
+    from transitscope import jobs
+    from transitscope.plans.pipeline import quarantine_of, trips_of
+
+    data = f"{data_root}/sf0.001"
+    stages = run_stages(spark, data, os.path.join(scratch, "stages2"))
+    trips = sorted(tuple(r) for r in trips_of(spark, stages["ingest"]).collect())
+    assert trips == sorted(tuple(r) for r in jobs.pooled_trips(spark, data).collect())
+    rejects = sorted(tuple(r) for r in quarantine_of(spark, stages["ingest"]).collect())
+    assert rejects == sorted(tuple(r) for r in jobs.quarantine_rejects(spark, data).collect())

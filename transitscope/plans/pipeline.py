@@ -2,8 +2,9 @@
 
 Each step is a stage (see stages.StageStore): a rerun skips finished stages whose inputs
 and parameters are unchanged, and rebuilds a changed stage together with everything
-downstream of it. Trips are parsed once into the `trips` stage; points and OD pairs are
-read from it, not from the raw lines.
+downstream of it. Feed lines are parsed once into the `ingest` stage, which holds the
+accepted trips and the quarantined lines; points and OD pairs are read from it, not from
+the raw lines.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitscope.config import CAP, CITY_BOX, PRESETS, RADIUS_KM, Box
 from transitscope.operators import assign as A
@@ -43,22 +45,53 @@ def _box(cfg: PipelineConfig) -> dict:
     return cfg.box.as_params()
 
 
-def stage_trips(store: StageStore, spark: SparkSession, data_dir: str) -> Stage:
+INGEST_COLUMNS = [
+    "source", "status", "file_name", "line_no", "reason", "line",
+    "start_lat", "start_lon", "end_lat", "end_lon",
+]
+
+
+def _ingest_rows(parsed: dict[str, DataFrame]) -> DataFrame:
+    """Every parsed line once; the raw text is kept only on rejected lines (the quarantine)."""
+    parts = []
+    for p in parsed.values():
+        parts.append(
+            p.withColumn("line", F.when(F.col("status") == "rejected", F.col("line"))).select(*INGEST_COLUMNS)
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def stage_ingest(store: StageStore, spark: SparkSession, data_dir: str) -> Stage:
+    """All feed lines parsed once and written once, partitioned by source and status, so the
+    trips table (accepted lines) and the quarantine (rejected lines) are partition reads."""
     params = {"inputs": {f: input_fingerprint(spark, table_path(data_dir, t)) for f, t in FEED_TABLES.items()}}
     return store.materialize(
-        "trips", params, lambda: T.pooled_trips(FD.parse_feeds(read_feed_lines(spark, data_dir))),
-        partition_by=["source"],
+        "ingest", params, lambda: _ingest_rows(FD.parse_feeds(read_feed_lines(spark, data_dir))),
+        partition_by=["source", "status"],
+    )
+
+
+def trips_of(spark: SparkSession, ingest: Stage) -> DataFrame:
+    return ingest.read(spark).filter(F.col("status") == "accepted").select(*FD.TRIP_COLUMNS)
+
+
+def quarantine_of(spark: SparkSession, ingest: Stage) -> DataFrame:
+    return ingest.read(spark).filter(F.col("status") == "rejected").select(
+        "source", "file_name", "line_no", "line", "reason"
     )
 
 
-def stage_points(store: StageStore, spark: SparkSession, trips: Stage, cfg: PipelineConfig) -> Stage:
+def stage_points(store: StageStore, spark: SparkSession, ingest: Stage, cfg: PipelineConfig) -> Stage:
     return store.materialize(
-        "points", {"box": _box(cfg)}, lambda: T.build_points(trips.read(spark), cfg.box), [trips]
+        "points", {"box": _box(cfg)}, lambda: T.build_points(trips_of(spark, ingest), cfg.box), [ingest]
     )
 
 
-def stage_od(store: StageStore, spark: SparkSession, trips: Stage, cfg: PipelineConfig) -> Stage:
-    return store.materialize("od", {"box": _box(cfg)}, lambda: T.build_od(trips.read(spark), cfg.box), [trips])
+def stage_od(store: StageStore, spark: SparkSession, ingest: Stage, cfg: PipelineConfig) -> Stage:
+    return store.materialize("od", {"box": _box(cfg)}, lambda: T.build_od(trips_of(spark, ingest), cfg.box), [ingest])
 
 
 def stage_stations(store: StageStore, spark: SparkSession, data_dir: str) -> Stage:
@@ -105,14 +138,14 @@ def run_stages(
     """
     cfg = cfg or PipelineConfig()
     store = StageStore(spark, root)
-    trips = stage_trips(store, spark, data_dir)
-    points = stage_points(store, spark, trips, cfg)
-    od = stage_od(store, spark, trips, cfg)
+    ingest = stage_ingest(store, spark, data_dir)
+    points = stage_points(store, spark, ingest, cfg)
+    od = stage_od(store, spark, ingest, cfg)
     stations = stage_stations(store, spark, data_dir)
     sites = stage_sites(store, spark, data_dir) if fixed_sites else stage_centers(store, spark, points, cfg)
     assignments = stage_assignments(store, spark, sites, od, stations, cfg)
     return {
-        "trips": trips, "points": points, "od": od, "stations": stations,
+        "ingest": ingest, "points": points, "od": od, "stations": stations,
         "sites": sites, "assignments": assignments,
     }
 

@@ -76,6 +76,19 @@ def start_points_ingest(
     return _append(points.select(*POINT_COLUMNS), out, checkpoint, available_now)
 
 
+def start_ingest_with_quarantine(
+    spark: SparkSession, landing: dict[str, str], points_out: str, quarantine_out: str, checkpoint: str,
+    box: Box = CITY_BOX, available_now: bool = True, files_per_trigger: int = 1,
+) -> list[StreamingQuery]:
+    """In-box endpoints and rejected lines from the same landed files, as two queries with
+    their own checkpoints (``<checkpoint>/points`` and ``<checkpoint>/quarantine``)."""
+    base = checkpoint.rstrip("/")
+    return [
+        start_points_ingest(spark, landing, points_out, f"{base}/points", box, available_now, files_per_trigger),
+        start_quarantine(spark, landing, quarantine_out, f"{base}/quarantine", available_now, files_per_trigger),
+    ]
+
+
 def start_od_ingest(
     spark: SparkSession, landing: dict[str, str], out: str, checkpoint: str,
     box: Box = CITY_BOX, available_now: bool = True, files_per_trigger: int = 1,
