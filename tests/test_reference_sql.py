@@ -62,6 +62,7 @@ CASES = {
     "stations_text_roundtrip": feeds_sql.BUILD_STATIONS_SQL,
     "run_stages_fixed_sites": assign_sql.ASSIGN_ROUTES_SQL,
     "materialize_stage": trips_sql.BUILD_OD_SQL,
+    "site_coverage": assign_sql.SITE_COVERAGE_SQL,
 }
 
 

@@ -407,3 +407,20 @@ def run_stages_fixed_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = P.materialized_od(spark, data_dir, _stage_root(spark, data_dir) + "-od")
     return stage.read(spark).select(*T.OD_COLUMNS)
+
+
+# --- Further reports --------------------------------------------------------------------
+
+
+def site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each feed's in-box demand lies within walking distance of a proposed site."""
+    inp = Inputs(spark, data_dir)
+    return A.site_coverage(inp.points(), inp.sites())
+
+
+def hotspots_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k=20 hotspots fitted on distinct in-box coordinates weighted by their counts: the same
+    objective as on every point, on an input that folds repeated coordinates."""
+    weights = T.point_weights(Inputs(spark, data_dir).points())
+    p = PRESETS["all"]
+    return C.fit_hotspots(weights, p.k, p.max_iter, weight_col="n")

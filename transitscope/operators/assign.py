@@ -304,3 +304,14 @@ def station_demand(points: DataFrame, stations: DataFrame, radius_km: float = RA
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         F.coalesce("within_500m", F.lit(0)).cast("long").alias("within_500m"),
     )
+
+
+def site_coverage(points: DataFrame, sites: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """Per source: in-box endpoints, those under the radius from some proposed site, and
+    their share. Each point looks at the sites of its own grid block only; no point row is
+    shuffled, and the counts are partial aggregates."""
+    x = radius_candidates(points.select("source", "lat", "lon"), _site_targets(sites), radius_km, out_col="_near")
+    return x.groupBy("source").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_if(F.size("_near") > 0).alias("covered"),
+    ).withColumn("share", F.col("covered") / F.col("points"))

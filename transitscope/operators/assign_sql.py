@@ -126,3 +126,11 @@ SELECT lat, lon, route FROM assigned"""
 ASSIGNMENTS_CSV_EXPORT_SQL = "WITH " + ASSIGN_CTES + _vote_ctes("capped") + f""",
 assigned AS ({_ASSIGN_SELECT})
 SELECT lat AS latitude, lon AS longitude, route AS train_line FROM assigned"""
+
+SITE_COVERAGE_SQL = "WITH " + ASSIGN_CTES + f""",
+cov AS (SELECT p.file_name, p.line_no, p.side, p.source,
+               bool_or({hav_sql('s.lat', 's.lon', 'p.lat', 'p.lon')} < 0.5) AS near
+        FROM points p CROSS JOIN sites s GROUP BY p.file_name, p.line_no, p.side, p.source)
+SELECT source, count(*) AS points, count(*) FILTER (WHERE near) AS covered,
+       count(*) FILTER (WHERE near) / count(*) AS share
+FROM cov GROUP BY source"""

@@ -9,6 +9,7 @@ the driver, once per round, as in MLlib itself.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -40,13 +41,20 @@ def fit_hotspots(
     spark = points.sparkSession
     cols = ["lat", "lon"] + ([weight_col] if weight_col else [])
     data = points.select(*cols).filter(~F.isnan("lat") & ~F.isnan("lon"))
-    if data.limit(1).count() == 0:
-        return spark.createDataFrame([], CENTER_SCHEMA)
-    features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(data)
-    km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features")
-    if weight_col:
-        km = km.setWeightCol(weight_col)
-    model = km.fit(features)
+    # k-means passes over its input many times; keep the features (spilling to disk when
+    # needed) so the emptiness check and every iteration share one computation of them.
+    features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(data).select(
+        "features", *([weight_col] if weight_col else [])
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not features.take(1):
+            return spark.createDataFrame([], CENTER_SCHEMA)
+        km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features")
+        if weight_col:
+            km = km.setWeightCol(weight_col)
+        model = km.fit(features)
+    finally:
+        features.unpersist()
     centers = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
     rows = [(i, lat, lon) for i, (lat, lon) in enumerate(centers)]
     return spark.createDataFrame(rows, CENTER_SCHEMA)

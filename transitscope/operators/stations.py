@@ -26,3 +26,14 @@ def build_stations(entrances: DataFrame) -> DataFrame:
 def route_stops(stations: DataFrame) -> DataFrame:
     """Every (route, station) pair: the stops of each route."""
     return stations.select(F.explode("routes").alias("route"), "lat", "lon").distinct()
+
+
+def merge_stations(stations: DataFrame) -> DataFrame:
+    """Merge rows whose coordinates are numerically equal: the union of their routes, sorted.
+
+    Station tables written by other tools may list one coordinate on several rows (for
+    example once as '40.75' and once as '40.750'); after reading, those rows meet here.
+    """
+    return stations.groupBy("lat", "lon").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("routes")))).alias("routes")
+    )
