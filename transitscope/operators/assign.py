@@ -25,6 +25,7 @@ from transitscope.operators.spatial import (
     nearest,
     nearest_candidates,
     attach_target,
+    broadcast_checked,
     lambda_km,
     packed_candidate,
     radius_candidates,
@@ -63,7 +64,7 @@ def nearest_station(sites: DataFrame, stations: DataFrame) -> DataFrame:
 def candidate_routes(nearest_st: DataFrame, stations: DataFrame) -> DataFrame:
     """The routes of each site's nearest station: the only routes a site may get."""
     st = stations.select(F.col("lat").alias("station_lat"), F.col("lon").alias("station_lon"), "routes")
-    return nearest_st.join(F.broadcast(st), ["station_lat", "station_lon"]).select(
+    return nearest_st.join(broadcast_checked(st), ["station_lat", "station_lon"]).select(
         "site_id", F.explode("routes").alias("route")
     )
 
@@ -108,11 +109,12 @@ def capped_trips(near: DataFrame, cap: int | None = CAP) -> DataFrame:
 def site_stop_arrays(cands: DataFrame, stations: DataFrame) -> DataFrame:
     """Per site, the array of (route, lat, lon) stops of its candidate routes.
 
-    Bounded by the stops of one station's routes, so it is broadcast to the trip side.
+    One row per site, bounded by the stops of one station's routes; it is broadcast to the
+    trip side after a size check.
     """
     stops = route_stops(stations)
     return (
-        cands.join(F.broadcast(stops), "route")
+        cands.join(broadcast_checked(stops), "route")
         .groupBy("site_id")
         .agg(F.collect_list(F.struct(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), "route")).alias("_stops"))
     )
@@ -142,7 +144,7 @@ def best_route(near: DataFrame, cands: DataFrame, stations: DataFrame) -> DataFr
     via_end = F.when(F.col("_from_end"), _closest_route(F.col("start_lat"), F.col("start_lon")))
     best = F.array_min(F.filter(F.array(via_start, via_end), lambda b: b.isNotNull()))
     return (
-        groups.join(F.broadcast(site_stop_arrays(cands, stations)), "site_id")
+        groups.join(broadcast_checked(site_stop_arrays(cands, stations)), "site_id")
         .withColumn("_best", best)
         .filter(F.col("_best").isNotNull())
         .select("site_id", *COORDS, F.col("_best.route").alias("route"), F.col("_best.km").alias("km"))
@@ -157,7 +159,7 @@ def winning_routes(sites: DataFrame, votes: DataFrame) -> DataFrame:
     """Per site the route with most votes (ties: smaller name); every site gets a row."""
     win = votes.groupBy("site_id").agg(F.min(F.struct((-F.col("votes")).alias("nv"), "route")).alias("_w"))
     return (
-        sites.join(F.broadcast(win), "site_id", "left")
+        sites.join(broadcast_checked(win), "site_id", "left")
         .select(
             "site_id", "lat", "lon",
             F.col("_w.route").alias("route"),

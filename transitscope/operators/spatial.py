@@ -54,6 +54,12 @@ def _maybe_broadcast(df: DataFrame, stats: TargetStats) -> DataFrame:
     return F.broadcast(df) if stats.broadcast else df
 
 
+def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows; otherwise unchanged,
+    so the planner shuffles both sides instead. The count stops after `max_rows + 1` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def _block_copies(targets: DataFrame, lat: str, lon: str, lat_cell: float, lon_cell: float) -> DataFrame:
     """Each target copied into the 3x3 cells around its own, with antimeridian copies.
 
