@@ -241,9 +241,13 @@ def trip_nearest_station(od: DataFrame, stations: DataFrame) -> DataFrame:
 
     Both ends go through one candidate search and one hash aggregation keyed by the trip.
     """
-    ranked = ranked_targets(_station_targets(stations), ["t_lat", "t_lon"])
+    targets = _station_targets(stations)
+    stats = target_stats(targets, "t_lat")
+    if not stats.broadcast:
+        raise ValueError(f"nearest search needs a station table within the broadcast bound; got {stats.rows}")
+    ranked = ranked_targets(targets, ["t_lat", "t_lon"])
     sides = _trip_sides(od, ["file_name", "line_no"])
-    cands = nearest_candidates(sides, ranked, tie_cols=["_rank"], out_col="_c")
+    cands = nearest_candidates(sides, ranked, tie_cols=["_rank"], out_col="_c", stats=stats)
     key = packed_candidate(F.col("_c"))
     start = F.col("side") == "start"
     best = cands.groupBy("file_name", "line_no").agg(

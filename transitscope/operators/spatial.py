@@ -390,6 +390,12 @@ def nearest(
     `key_cols` must identify a point row; ties on distance go to the smallest `tie_cols`.
     One hash aggregation keyed by the point picks the winner; see nearest_candidates.
     """
+    # Check the size first: the tie-order window below runs in one task.
+    stats = stats or target_stats(targets, target_lat)
+    if not stats.broadcast:
+        raise ValueError(
+            f"nearest search needs a target side of at most {BROADCAST_MAX_ROWS} rows; got {stats.rows}"
+        )
     ranked = ranked_targets(targets, tie_cols)
     cols = list(dict.fromkeys(list(key_cols) + [point_lat, point_lon]))
     cands = nearest_candidates(
