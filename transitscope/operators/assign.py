@@ -158,8 +158,11 @@ def route_votes(best: DataFrame) -> DataFrame:
 def winning_routes(sites: DataFrame, votes: DataFrame) -> DataFrame:
     """Per site the route with most votes (ties: smaller name); every site gets a row."""
     win = votes.groupBy("site_id").agg(F.min(F.struct((-F.col("votes")).alias("nv"), "route")).alias("_w"))
+    # `win` is the output of an aggregation, so adaptive execution knows its exact size when
+    # it plans this join and broadcasts it when small; counting it first would run the whole
+    # assignment twice.
     return (
-        sites.join(broadcast_checked(win), "site_id", "left")
+        sites.join(win, "site_id", "left")
         .select(
             "site_id", "lat", "lon",
             F.col("_w.route").alias("route"),

@@ -275,7 +275,27 @@ def read_sites(lines: DataFrame) -> DataFrame:
     )
 
 
+def discover_headers(lines_by_feed: dict[str, DataFrame]) -> dict[str, str | None]:
+    """discover_header for several feeds in one job over their first lines."""
+    parts = [
+        df.filter(F.col("line_no") == 1).select(
+            F.lit(feed).alias("feed"), "file_name", _feed_text(FEEDS[feed], F.col("line")).alias("line")
+        )
+        for feed, df in lines_by_feed.items()
+    ]
+    if not parts:
+        return {}
+    firsts = parts[0]
+    for p in parts[1:]:
+        firsts = firsts.unionByName(p)
+    rows = firsts.groupBy("feed").agg(F.min_by("line", "file_name").alias("header")).collect()
+    found = {r["feed"]: r["header"] for r in rows}
+    return {feed: found.get(feed) for feed in lines_by_feed}
+
+
 def parse_feeds(lines_by_feed: dict[str, DataFrame], headers: dict | None = None) -> dict[str, DataFrame]:
-    """parse_feed for each feed; headers are discovered unless given."""
-    headers = headers or {}
+    """parse_feed for each feed; headers not given are discovered in one job."""
+    headers = dict(headers or {})
+    missing = {f: df for f, df in lines_by_feed.items() if f not in headers}
+    headers.update(discover_headers(missing))
     return {f: parse_feed(df, f, headers.get(f)) for f, df in lines_by_feed.items()}
