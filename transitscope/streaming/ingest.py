@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from transitscope import storage
 from transitscope.config import CITY_BOX, DENSITY_CELL_DEG, Box
 from transitscope.operators.trips import CAB_SOURCES, OD_COLUMNS, POINT_COLUMNS, build_od, build_points
-from transitscope.sources.feeds import TRIP_COLUMNS, discover_header, parse_feed, rejected_lines
+from transitscope.sources.feeds import TRIP_COLUMNS, discover_headers, parse_feed, rejected_lines
 from transitscope.sources.tables import LINE_SCHEMA
 
 
@@ -34,9 +34,7 @@ def stream_headers(spark: SparkSession, landing: dict[str, str], checkpoint: str
     saved = storage.read_json(spark, path)
     if saved is not None:
         return saved
-    headers = {}
-    for feed, folder in landing.items():
-        headers[feed] = discover_header(spark.read.schema(LINE_SCHEMA).parquet(folder), feed)
+    headers = discover_headers({f: spark.read.schema(LINE_SCHEMA).parquet(d) for f, d in landing.items()})
     storage.write_json(spark, path, headers)
     return headers
 
