@@ -42,3 +42,13 @@ def test_cost_is_zero_at_the_points(spark):
     pts = spark.createDataFrame([(40.7, -73.9), (40.8, -73.8)], "lat double, lon double")
     row = clustering_cost(pts, [(0, 40.7, -73.9), (1, 40.8, -73.8)]).first()
     assert row["points"] == 2 and row["cost"] == 0.0
+
+
+def test_weighted_fit_matches_repeated_points(spark):
+    from transitscope.operators.trips import point_weights
+
+    pts, centers = _blobs(spark, 100)
+    repeated = pts.unionByName(pts).unionByName(pts)
+    weighted = sorted((r["lat"], r["lon"]) for r in fit_hotspots(point_weights(repeated), 3, 20, weight_col="n").collect())
+    for (a, b), (c, d) in zip(sorted(centers), weighted):
+        assert abs(a - c) < 0.002 and abs(b - d) < 0.002
