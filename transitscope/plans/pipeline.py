@@ -65,12 +65,13 @@ def _ingest_rows(parsed: dict[str, DataFrame]) -> DataFrame:
 
 
 def stage_ingest(store: StageStore, spark: SparkSession, data_dir: str) -> Stage:
-    """All feed lines parsed once and written once, partitioned by source and status, so the
-    trips table (accepted lines) and the quarantine (rejected lines) are partition reads."""
+    """All feed lines parsed once and written once, partitioned by source. The trips table
+    (accepted lines) and the quarantine (rejected lines) are filters on the status column,
+    which Parquet row-group statistics serve."""
     params = {"inputs": {f: input_fingerprint(spark, table_path(data_dir, t)) for f, t in FEED_TABLES.items()}}
     return store.materialize(
         "ingest", params, lambda: _ingest_rows(FD.parse_feeds(read_feed_lines(spark, data_dir))),
-        partition_by=["source", "status"],
+        partition_by=["source"],
     )
 
 
