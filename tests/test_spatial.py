@@ -55,3 +55,16 @@ def test_nearest_equals_brute_force_with_ties(spark):
         best = min((_hav(a, b, c, d), j) for j, c, d in tg)
         assert got[i][0] == best[1], (i, got[i], best)
         assert abs(got[i][1] - best[0]) < 1e-9
+
+
+def test_radius_join_without_broadcast_equals_brute_force(spark):
+    from transitscope.operators.spatial import TargetStats
+
+    pts, tg = _points(300, 5), _targets(6)
+    p = spark.createDataFrame(pts, "pid int, lat double, lon double")
+    t = spark.createDataFrame(tg, "tid int, t_lat double, t_lon double")
+    stats = TargetStats(len(tg), max(abs(x[1]) for x in tg), broadcast=False)
+    # Over the broadcast bound the join runs as a shuffled equi-join on the cell.
+    got = {(r["pid"], r["tid"]) for r in radius_join(p, t, 1.5, stats=stats).collect()}
+    want = {(i, j) for i, a, b in pts for j, c, d in tg if not math.isnan(a) and _hav(a, b, c, d) < 1.5}
+    assert got == want
