@@ -95,6 +95,16 @@ class EliasFano:
         word = np.searchsorted(self.zeros, n.astype(self.zeros.dtype), side="right") - 1
         return word * 64 + nth_bit(~self.high[word], n - self.zeros[word])
 
+    def _bucket_end(self, start: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+        """Position of the zero that ends a bucket: behind the ones from `start` on, or by rank
+        where they go beyond the word."""
+        word, bit = start >> 6, (start & 63).astype(np.uint64)
+        zeros = ~self.high[word] >> bit
+        end = start + np.bitwise_count((zeros & (~zeros + ONE)) - ONE)
+        beyond = np.flatnonzero(zeros == 0)
+        end[beyond] = self._zero(bucket[beyond])
+        return end
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """Index of each value, -1 where it is absent: a binary search within its bucket."""
         values = values.astype(np.uint64)
@@ -103,13 +113,19 @@ class EliasFano:
         there = bucket <= last
         bucket = np.minimum(bucket, last)
         low = values.astype(self.low.dtype)
-        start = np.where(bucket > 0, self._zero(np.maximum(bucket - 1, 0)) + 1, 0) - bucket
-        end = stop = self._zero(bucket) - bucket
-        while (open_ := start < end).any():
-            middle = (start + end) >> 1
-            less = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
-            start = np.where(less, middle + 1, start)
-            end = np.where(open_ & ~less, middle, end)
+        start = np.where(bucket > 0, self._zero(np.maximum(bucket - 1, 0)) + 1, 0)
+        end = self._bucket_end(start, bucket) - bucket
+        start -= bucket
+        stop = end.copy()
+        # Most buckets hold a value or two, so few searches go on after the first steps.
+        going = np.flatnonzero(start < end)
+        while len(going):
+            a, b = start[going], end[going]
+            middle = (a + b) >> 1
+            less = self.low[middle] < low[going]
+            a, b = np.where(less, middle + 1, a), np.where(less, b, middle)
+            start[going], end[going] = a, b
+            going = going[a < b]
         at = np.minimum(start, max(len(self.low) - 1, 0))
         found = there & (start < stop)
         if len(self.low):

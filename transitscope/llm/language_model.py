@@ -88,9 +88,11 @@ class Model:
         known = np.maximum(counts - self.discount, 1e-3) / self.n_tokens
         return np.log10(np.where(ids >= 0, known, unknown))
 
-    def search(self, level: int, parents: np.ndarray, children: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Number of each n-gram and its place among its parent's children (-1 if absent), its log10
-        probability, and the parent's backoff weight (0 for absent parents)."""
+    def search(
+        self, level: int, parents: np.ndarray, children: np.ndarray, places: bool = True
+    ) -> tuple[np.ndarray, ...]:
+        """Number of each n-gram and its place among its parent's children (-1 if absent or not asked
+        for), its log10 probability, and the parent's backoff weight (0 for absent parents)."""
         number, place = np.full(len(parents), -1), np.full(len(parents), -1)
         score, backoff = np.zeros(len(parents)), np.zeros(len(parents))
         span, first = self.levels[level - 2].span, self.levels[level - 2].first
@@ -109,7 +111,8 @@ class Model:
             at = EliasFano(arrays, "children").find(parent * width + child)
             mine, parent, at = mine[at >= 0], parent[at >= 0], at[at >= 0]
             number[mine] = at + first[i]
-            place[mine] = at - EliasFano(arrays, "pointers")[parent]
+            if places:
+                place[mine] = at - EliasFano(arrays, "pointers")[parent]
             score[mine] = restored(arrays["score"][at])
         return number, place, score, backoff
 
@@ -127,7 +130,7 @@ class WordIds(dict):
         new = list({*tokens}.difference(self))
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in new], np.uint64)
         self.update(zip(new, self.model.word_ids(hashes).tolist(), strict=True))
-        return np.array([self[w] for w in tokens], np.int64)
+        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
 
 
 @lru_cache(maxsize=2)
@@ -307,7 +310,7 @@ def fit(texts: DataFrame, order: int = 3, file_tokens: int = 2_000_000) -> Model
     n_tokens, n_words, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
-    bits = max(1, ceil(n_words / file_tokens) .bit_length())
+    bits = max(1, ceil(n_words / file_tokens).bit_length())
     filed = counts.withColumn("part", F.shiftrightunsigned("hash", 64 - bits))
     first = _files(filed, write_words(folder), 2**bits) if n_words else (0,) * (2**bits + 1)
     if not n_words:
@@ -336,7 +339,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                 ids = table.of([END, *tokens])
                 order = len(model.levels) + 1
                 parent, child, shorter, counts = nodes(model, order, ids)
-                number, _, found, backoff = model.search(order, parent, child)
+                number, _, found, backoff = model.search(order, parent, child, places=False)
                 scores = np.where(number >= 0, found, shorter + backoff)[1:]
                 counts = counts[1:]
             base = np.log10((counts + 1) / (model.n_tokens + model.n_words + 1))

@@ -118,7 +118,7 @@ def in_id_order(docs: DataFrame) -> DataFrame:
         ranged.join(F.broadcast(copies), F.col("doc_id").eqNullSafe(F.col("first")), "left")
         .select("doc_id", "text", F.explode(F.filter(places, lambda p: p["part"].isNotNull())).alias("place"))
         .select("place.*", "doc_id", "text")
-        .repartition(parts, "part")
+        .repartitionById(parts, F.col("part"))
         .sortWithinPartitions("part", "ahead", "doc_id", text_key())
     )
 
