@@ -97,9 +97,12 @@ class Model:
         score, backoff = np.zeros(len(parents)), np.zeros(len(parents))
         span, first = self.levels[level - 2].span, self.levels[level - 2].first
         known = np.flatnonzero(parents >= 0)
-        known = known[np.argsort(parents[known] // span, kind="stable")]
         part = parents[known] // span
-        for i in np.unique(part):
+        # Small integers are sorted by counting.
+        part = part.astype(np.min_scalar_type(part.max(initial=0)))
+        order = np.argsort(part, kind="stable")
+        known, part = known[order], part[order]
+        for i in np.unique(part).tolist():
             mine = known[np.searchsorted(part, i) : np.searchsorted(part, i, side="right")]
             if first[i] == first[i + 1]:
                 continue
@@ -202,7 +205,11 @@ def model_end(model: Model) -> int:
 
 def grouped(parent: np.ndarray, child: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order that sorts pairs, and where each distinct pair starts in it."""
-    order = np.lexsort((child, parent))
+    width = int(child.max(initial=0)) + 1
+    if int(parent.max(initial=0)) < 2**62 // width:
+        order = np.argsort(parent * width + child)
+    else:
+        order = np.lexsort((child, parent))
     p, c = parent[order], child[order]
     return order, np.flatnonzero(np.concatenate(([True], (p[1:] != p[:-1]) | (c[1:] != c[:-1]))))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from transitscope.llm.common import texts_of, whole_text
 
 ROWS, WIDTH, NEAR = 1 << 14, 64, 2
+FIT_TASKS = 8
 LETTER, DIGITS, REPEATED = re.compile(r"[^\W\d_]"), re.compile(r"\d+"), re.compile(r"(.)\1+")
 TABLE_WORDS = 1_000_000
 SLICE = 100_000
@@ -176,8 +177,8 @@ def fit(labelled: DataFrame, most_rows: int = 20_000) -> Network | None:
     none left, or one label only, there is no network.
     """
     rows = labelled.where("label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    rows = rows.select(whole_text().alias("text"), "label").repartition(8, F.xxhash64("text"))
-    tables = rows.select("text").mapInArrow(neighbours, "table binary").toLocalIterator()
+    rows = rows.select(whole_text().alias("text"), "label").repartition(FIT_TASKS)
+    tables = rows.select("text").mapInArrow(neighbours, "table binary").collect()  # FIT_TASKS tables of 4 MB
     vectors = np.zeros((ROWS, WIDTH), np.float32)
     for row in tables:
         vectors += np.frombuffer(row["table"], np.float32).reshape(ROWS, WIDTH)
