@@ -61,3 +61,11 @@ def test_nearest_station_and_candidates(small, spark):
     assert ns == {0: (40.75, -73.99), 1: (40.65, -73.8)}
     cands = sorted(tuple(r) for r in candidate_routes(nearest_station(sites, stations), stations).collect())
     assert cands == [(0, "A"), (0, "B"), (1, "C")]
+
+
+def test_large_caps_keep_the_first_trips(spark):
+    from transitscope.operators import assign
+
+    near = spark.range(9000).selectExpr("1 AS site_id", "'start' AS side", "'f' AS file_name", "id AS line_no", "0.1D AS km")
+    got = sorted(r.line_no for r in assign.capped(near, 2000).collect())
+    assert got == list(range(2000))

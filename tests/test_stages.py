@@ -1,6 +1,7 @@
 """Stage reuse: finished matching stages are reused, changed ones rebuild with dependents."""
 
 import os
+import re
 
 from transitscope.plans.pipeline import PipelineConfig, run_stages
 from transitscope.plans.stages import StageStore
@@ -49,3 +50,23 @@ def test_ingest_stage_holds_trips_and_quarantine(spark, data_root, scratch):
     assert trips == sorted(tuple(r) for r in jobs.pooled_trips(spark, data).collect())
     rejects = sorted(tuple(r) for r in quarantine_of(spark, stages["ingest"]).collect())
     assert rejects == sorted(tuple(r) for r in jobs.quarantine_rejects(spark, data).collect())
+
+
+def test_finished_stage_needs_no_feeds(spark, data_root, scratch):
+    from transitscope.plans.pipeline import materialized_od
+
+    root = os.path.join(scratch, "od-only")
+    first = materialized_od(spark, f"{data_root}/sf0.001", root)
+    again = materialized_od(spark, os.path.join(scratch, "no such folder"), root)
+    assert again.reused and again.path == first.path
+
+
+def test_table_jobs_leave_finished_tables(spark, data_root):
+    from transitscope import jobs
+
+    data = f"{data_root}/sf0.001"
+    for job in (jobs.build_points, jobs.build_od, jobs.build_stations, jobs.density, jobs.pooled_trips, jobs.quarantine_rejects, jobs.read_yellow):
+        table = job(spark, data)
+        folder = re.split("/source=|/part-", table.inputFiles()[0].removeprefix("file://"))[0]
+        assert os.path.exists(os.path.join(folder, "_SUCCESS")), job.__name__
+        assert table.count() > 0

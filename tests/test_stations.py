@@ -15,4 +15,4 @@ def test_station_tables(spark):
     stops = sorted(tuple(r) for r in route_stops(build_stations(ent)).collect())
     assert stops == [("A", 40.7, -73.9), ("A", 40.75, -73.99), ("B", 40.75, -73.99), ("C", 40.75, -73.99), ("b", 40.7, -73.9)]
     rows = spark.createDataFrame([(40.75, -73.99, ["B"]), (40.75, -73.99, ["A", "B"])], "lat double, lon double, routes array<string>")
-    assert [tuple(r) for r in merge_stations(rows).collect()] == [(40.75, -73.99, ["A", "B"])]
+    assert [tuple(r) for r in merge_stations(rows).collect()] == [(40.75, -73.99, ["A", "B"], 2)]

@@ -6,6 +6,7 @@ the default parameters; call the operators directly for other settings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitscope import storage
 from transitscope.config import CITY_BOX, PRESETS, SAVED_TABLE_K, SAVED_TABLE_MAX_ITER
@@ -41,6 +42,18 @@ class Inputs:
             self._parsed = FD.parse_feeds(read_feed_lines(self.spark, self.data_dir, self.feeds))
         return self._parsed
 
+    def ingested(self) -> DataFrame:
+        """Every trip and every rejected line with its reason, parsed once and written once, in a
+        folder for each source and status."""
+        path = storage.fresh_dir(self.spark, "ingest")
+        rows = P.ingest_rows(self.parsed).filter(F.col("status") != "header")
+        rows.write.partitionBy("source", "status").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def written_trips(self) -> DataFrame:
+        """The accepted trips as a finished table, beside their quarantine."""
+        return self.ingested().filter(F.col("status") == "accepted").select(*FD.TRIP_COLUMNS)
+
     def trips(self) -> DataFrame:
         return T.pooled_trips(self.parsed)
 
@@ -67,20 +80,26 @@ def _cab(spark, data_dir) -> Inputs:
 # --- Readers ----------------------------------------------------------------------------
 
 
+def _read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """One feed's trips, written beside its rejected lines; ride-hail trips have no end."""
+    trips = Inputs(spark, data_dir, [feed]).written_trips().drop("source")
+    return trips if FD.FEEDS[feed].end_lat is not None else trips.drop("end_lat", "end_lon")
+
+
 def read_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.read_feed(read_lines(spark, data_dir, FEED_TABLES["yellow"]), "yellow")
+    return _read_feed(spark, data_dir, "yellow")
 
 
 def read_green(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.read_feed(read_lines(spark, data_dir, FEED_TABLES["green"]), "green")
+    return _read_feed(spark, data_dir, "green")
 
 
 def read_uber(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.read_feed(read_lines(spark, data_dir, FEED_TABLES["uber"]), "uber")
+    return _read_feed(spark, data_dir, "uber")
 
 
 def read_bike(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.read_feed(read_lines(spark, data_dir, FEED_TABLES["bike"]), "bike")
+    return _read_feed(spark, data_dir, "bike")
 
 
 def read_entrances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +128,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parsed.values():
         r = FD.rejected_lines(p)
         out = r if out is None else out.unionByName(r)
-    return out
+    return storage.saved(out, "quarantine")
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +136,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).trips()
+    return Inputs(spark, data_dir).written_trips()
 
 
 def trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,15 +144,15 @@ def trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).points()
+    return storage.saved(T.build_points(Inputs(spark, data_dir).written_trips(), CITY_BOX), "points")
 
 
 def build_od(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cab(spark, data_dir).od()
+    return storage.saved(T.build_od(_cab(spark, data_dir).written_trips(), CITY_BOX), "od")
 
 
 def build_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).stations()
+    return storage.saved(Inputs(spark, data_dir).stations(), "stations")
 
 
 def route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +248,7 @@ def route_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _cab(spark, data_dir)
-    return A.assign_routes(inp.sites(), inp.od(), inp.stations())
+    return storage.saved(A.assign_routes(inp.sites(), inp.od(), inp.stations()), "assignments")
 
 
 def assign_routes_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +342,7 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.density(Inputs(spark, data_dir).points())
+    return storage.saved(L.density(Inputs(spark, data_dir).points()), "density")
 
 
 def overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +360,7 @@ def underserved_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.hot_cells(L.density(Inputs(spark, data_dir).points()))
+    return L.hot_cells(density(spark, data_dir))
 
 
 # --- Formats: write to a fresh folder under the work root, read back ---------------------
@@ -362,7 +381,7 @@ def od_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def stations_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = storage.fresh_dir(spark, "stations-text")
     FM.write_stations_text(Inputs(spark, data_dir).stations(), path)
-    return FM.read_stations_text(spark, path)
+    return FM.read_stations_text(spark, path).drop("lines")
 
 
 def assignments_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,14 +90,25 @@ def trips_near(od: DataFrame, sites: DataFrame, radius_km: float = RADIUS_KM) ->
     return near_trips(od, sites, radius_km).select("site_id", "side", "file_name", "line_no", "km")
 
 
+#: Spark limits window groups before the shuffle up to this rank (its default threshold).
+GROUP_LIMIT_CAP = 1000
+SALTS = 64
+
+
 def capped(near: DataFrame, cap: int | None = CAP, order_cols=ORDER) -> DataFrame:
     """At most `cap` rows per (site, side), first in `order_cols` order; copies use places.
 
     With a rank filter Spark keeps each partition's first `cap` rows per group before the
-    shuffle (a partial window-group limit), so a busy site never lands whole in one task.
+    shuffle (a partial window-group limit) for caps up to GROUP_LIMIT_CAP. For larger caps the
+    groups are first cut to `cap` rows in SALTS parts each, so a busy site never lands whole in
+    one task either way.
     """
     if cap is None:
         return near
+    if cap > GROUP_LIMIT_CAP:
+        salt = F.pmod(F.xxhash64(*order_cols), F.lit(SALTS))
+        part = Window.partitionBy("site_id", "side", salt).orderBy(*order_cols)
+        near = near.withColumn("_rn", F.row_number().over(part)).filter(F.col("_rn") <= cap).drop("_rn")
     w = Window.partitionBy("site_id", "side").orderBy(*order_cols)
     return near.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap).drop("_rn")
 

@@ -29,11 +29,13 @@ def route_stops(stations: DataFrame) -> DataFrame:
 
 
 def merge_stations(stations: DataFrame) -> DataFrame:
-    """Merge rows whose coordinates are numerically equal: the union of their routes, sorted.
+    """Merge rows whose coordinates are numerically equal: the union of their routes, sorted,
+    and how many rows were merged (`lines`).
 
     Station tables written by other tools may list one coordinate on several rows (for
     example once as '40.75' and once as '40.750'); after reading, those rows meet here.
     """
     return stations.groupBy("lat", "lon").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("routes")))).alias("routes")
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("routes")))).alias("routes"),
+        F.count("*").alias("lines"),
     )

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitscope import storage
 from transitscope.config import CAP, CITY_BOX, PRESETS, RADIUS_KM, Box
 from transitscope.operators import assign as A
 from transitscope.operators import cluster as C
 from transitscope.operators import stations as S
 from transitscope.operators import trips as T
-from transitscope.plans.stages import Stage, StageStore, input_fingerprint
+from transitscope.plans.stages import Stage, StageStore
 from transitscope.sources import feeds as FD
 from transitscope.sources.tables import (
     ENTRANCE_TABLE,
@@ -51,7 +52,7 @@ INGEST_COLUMNS = [
 ]
 
 
-def _ingest_rows(parsed: dict[str, DataFrame]) -> DataFrame:
+def ingest_rows(parsed: dict[str, DataFrame]) -> DataFrame:
     """Every parsed line once; the raw text is kept only on rejected lines (the quarantine)."""
     parts = []
     for p in parsed.values():
@@ -68,9 +69,9 @@ def stage_ingest(store: StageStore, spark: SparkSession, data_dir: str) -> Stage
     """All feed lines parsed once and written once, partitioned by source. The trips table
     (accepted lines) and the quarantine (rejected lines) are filters on the status column,
     which Parquet row-group statistics serve."""
-    params = {"inputs": {f: input_fingerprint(spark, table_path(data_dir, t)) for f, t in FEED_TABLES.items()}}
+    params = {"inputs": {f: storage.fingerprint(spark, table_path(data_dir, t)) for f, t in FEED_TABLES.items()}}
     return store.materialize(
-        "ingest", params, lambda: _ingest_rows(FD.parse_feeds(read_feed_lines(spark, data_dir))),
+        "ingest", params, lambda: ingest_rows(FD.parse_feeds(read_feed_lines(spark, data_dir))),
         partition_by=["source"],
     )
 
@@ -96,14 +97,14 @@ def stage_od(store: StageStore, spark: SparkSession, ingest: Stage, cfg: Pipelin
 
 
 def stage_stations(store: StageStore, spark: SparkSession, data_dir: str) -> Stage:
-    params = {"inputs": input_fingerprint(spark, table_path(data_dir, ENTRANCE_TABLE))}
+    params = {"inputs": storage.fingerprint(spark, table_path(data_dir, ENTRANCE_TABLE))}
     return store.materialize(
         "stations", params, lambda: S.build_stations(FD.read_entrances(read_lines(spark, data_dir, ENTRANCE_TABLE)))
     )
 
 
 def stage_sites(store: StageStore, spark: SparkSession, data_dir: str) -> Stage:
-    params = {"inputs": input_fingerprint(spark, table_path(data_dir, SITE_TABLE))}
+    params = {"inputs": storage.fingerprint(spark, table_path(data_dir, SITE_TABLE))}
     return store.materialize("sites", params, lambda: FD.read_sites(read_lines(spark, data_dir, SITE_TABLE)))
 
 
@@ -152,12 +153,10 @@ def run_stages(
 
 
 def materialized_od(spark: SparkSession, data_dir: str, root: str, box: Box = CITY_BOX) -> Stage:
-    """The OD stage alone behind its reuse guard (keyed by location, inputs and box)."""
+    """The OD stage alone behind its reuse guard. A finished table at this location and with this box
+    is returned as it is, without opening the feeds; give changed feeds another location."""
     store = StageStore(spark, root)
-    params = {
-        "box": box.as_params(),
-        "inputs": {f: input_fingerprint(spark, table_path(data_dir, FEED_TABLES[f])) for f in ("yellow", "green")},
-    }
+    params = {"box": box.as_params()}
     return store.materialize(
         "od",
         params,

@@ -96,10 +96,3 @@ class StageStore:
 
 def _canonical(params: dict) -> dict:
     return json.loads(json.dumps(params, sort_keys=True, default=str))
-
-
-def input_fingerprint(spark: SparkSession, path: str) -> list:
-    """Files, sizes and modification times behind a Parquet path: a changed input
-    invalidates the stages built from it."""
-    files = spark.read.parquet(path).inputFiles()
-    return storage.file_info(spark, list(files))

@@ -31,22 +31,28 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a table that arrives in fewer partitions than the session has cores.
+#: A table is dealt over the cores only up to this size, in parts of at least SPREAD_PART_BYTES.
+SPREAD_MAX_BYTES = 1 << 30
+SPREAD_PART_BYTES = 1 << 18
 
-    A large input already has many splits and is returned as is; a small one (say, a single
-    Parquet row group) would otherwise run every later narrow step in one task. Filters and
-    column pruning still reach the scan below the repartition.
+
+def spread(df: DataFrame, size: int) -> DataFrame:
+    """Round-robin a small table that arrives in fewer partitions than the session has cores.
+
+    A table stored as one Parquet row group would otherwise run every later narrow step in one
+    task. Large tables are never shuffled here, whatever the number of cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    parts = min(df.sparkSession.sparkContext.defaultParallelism, -(-size // SPREAD_PART_BYTES))
+    if size <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < parts:
+        return df.repartition(parts)
     return df
 
 
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A line table with exactly the columns file_name, line_no, line."""
-    return spread(read_table(spark, data_dir, table).select("file_name", "line_no", "line"))
+    whole = read_table(spark, data_dir, table)
+    size = int(whole._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return spread(whole.select("file_name", "line_no", "line"), size)
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str, feeds=None) -> dict[str, DataFrame]:

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -41,6 +42,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/transitscope/{name}-{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh folder and read it back, so that later steps and retries start
+    from the finished files."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,14 +69,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def file_info(spark: SparkSession, paths: list[str]) -> list[list]:
-    """(path, length, modification time) of each file, for fingerprinting inputs."""
-    out = []
-    for path in sorted(paths):
-        fs, p = _fs(spark, path)
-        st = fs.getFileStatus(p)
-        out.append([path, int(st.getLen()), int(st.getModificationTime())])
-    return out
+def fingerprint(spark: SparkSession, path: str) -> list:
+    """Number, total size and a digest of the names, sizes and times of the files under a path.
+
+    Tasks list the files and one row comes back, however many there are; no file is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38)")).cast("string")
+    return list(files.agg(F.count("*"), F.sum("length"), digest).first())
 
 
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:

@@ -35,6 +35,10 @@ def stream_headers(spark: SparkSession, landing: dict[str, str], checkpoint: str
     if saved is not None:
         return saved
     headers = discover_headers({f: spark.read.schema(LINE_SCHEMA).parquet(d) for f, d in landing.items()})
+    waiting = sorted(f for f, header in headers.items() if header is None)
+    if waiting:
+        # Nothing is saved, so that a start after the first files have landed finds their headers.
+        raise ValueError(f"no first line has landed yet for: {', '.join(waiting)}")
     storage.write_json(spark, path, headers)
     return headers
 
