@@ -3,21 +3,13 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from transitscope import storage
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a fresh folder in shared storage and read it back.
-
-    It cuts the lineage: a lost executor costs a re-read, never a recomputation, and later
-    joins see a plain scan of known size.
-    """
-    path = storage.fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+#: Tables between steps are written to shared storage: a lost executor costs a re-read only.
+saved = storage.saved
 
 
 def whole_text(column: str = "text") -> Column:
