@@ -170,14 +170,13 @@ def feature_column(text: Column, vectors: np.ndarray) -> Column:
     return features(text)
 
 
-def fit(labelled: DataFrame, most_rows: int = 20_000) -> Network | None:
-    """Learn from at most `most_rows` rows of (doc_id, text, label), taken by a hash of their id.
+def fit(labelled: DataFrame) -> Network | None:
+    """Learn from all rows of (text, label); callers bound their number.
 
-    Only fixed-size sums and features reach the driver. Rows without a label are left out; with
-    none left, or one label only, there is no network.
+    Only fixed-size sums and features reach the driver. With no rows, or one label only, there
+    is no network.
     """
-    rows = labelled.where("label IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    rows = rows.select(whole_text().alias("text"), "label").repartition(FIT_TASKS)
+    rows = labelled.select(whole_text().alias("text"), "label").repartition(FIT_TASKS)
     tables = rows.select("text").mapInArrow(neighbours, "table binary").collect()  # FIT_TASKS tables of 4 MB
     vectors = np.zeros((ROWS, WIDTH), np.float32)
     for row in tables:
@@ -209,11 +208,15 @@ def quality_score(text: Column, net: Network | None) -> Column:
     return score(text)
 
 
-def learned(docs: DataFrame, labels: DataFrame) -> Network | None:
-    """A network from the labelled documents, apart from the fifth held out for testing."""
-    labels = labels.select("doc_id", F.col("quality").alias("label"))
-    known = docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id")
-    return fit(known)
+def learned(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Network | None:
+    """A network from labelled documents, apart from the fifth held out for testing.
+
+    It learns from at most `most_rows` labels of 0 or 1, taken by a hash of their id. They are
+    chosen before texts are read, and are few enough to send to every task.
+    """
+    usable = labels.select("doc_id", F.col("quality").alias("label")).where("label IN (0, 1)").where(~held_out())
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def held_out() -> Column:
