@@ -30,8 +30,8 @@ from transitscope.llm.elias_fano import EliasFano, open_arrays, write_arrays
 
 END = b""  # stands behind every text, and before the first; no word is empty
 STEPS = 16  # a stored byte counts sixteenths of a decade
-CHUNK_TOKENS = 1_000_000
-TABLE_WORDS = 1_000_000
+CHUNK_TOKENS = 500_000
+TABLE_WORDS = 500_000
 
 
 def stored(log10: np.ndarray) -> np.ndarray:
@@ -136,13 +136,18 @@ class WordIds(dict):
         return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _word_table(words_only: Model) -> WordIds:
+    return WordIds(words_only)
+
+
 def word_ids(model: Model) -> WordIds:
-    return WordIds(model)
+    """One table per Python worker, the same for a model's levels as they grow."""
+    return _word_table(replace(model, levels=()))
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[int], list[bytes]]]:
-    """Documents in chunks of about a million tokens: first columns, lengths and tokens with END
+    """Documents in chunks of about CHUNK_TOKENS: first columns, lengths and tokens with END
     behind each text."""
     rows, sizes, tokens = [], [], []
     for batch in batches:
