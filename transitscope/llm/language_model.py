@@ -31,7 +31,8 @@ from transitscope.llm.elias_fano import EliasFano, open_arrays, write_arrays
 END = b""  # stands behind every text, and before the first; no word is empty
 STEPS = 16  # a stored byte counts sixteenths of a decade
 CHUNK_TOKENS = 500_000
-TABLE_WORDS = 500_000
+TABLE_WORDS = 250_000
+SLICE_ROWS = 500
 
 
 def stored(log10: np.ndarray) -> np.ndarray:
@@ -150,7 +151,7 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[int],
     """Documents in chunks of about CHUNK_TOKENS: first columns, lengths and tokens with END
     behind each text."""
     rows, sizes, tokens = [], [], []
-    for batch in batches:
+    for batch in (whole.slice(at, SLICE_ROWS) for whole in batches for at in range(0, whole.num_rows, SLICE_ROWS)):
         *others, texts = batch.columns
         for row, text in zip(zip(*(c.to_pylist() for c in others), strict=True) if others else [()] * len(texts), texts_of(texts), strict=True):
             found = words(text)
@@ -313,7 +314,7 @@ def _files(rows: DataFrame, write: Callable, n_files: int) -> tuple[int, ...]:
     return tuple(np.cumsum([0, *(sizes.get(i, 0) for i in range(n_files))]).tolist())
 
 
-def fit(texts: DataFrame, order: int = 3, file_tokens: int = 2_000_000) -> Model:
+def fit(texts: DataFrame, order: int = 3, file_tokens: int = 1_000_000) -> Model:
     """Count the single text column of every row and write the trie. The driver sees sizes only,
     one number for each file."""
     folder = storage.fresh_dir(texts.sparkSession, "ngram-trie")
