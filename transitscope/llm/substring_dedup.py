@@ -42,7 +42,7 @@ def runs(parts: list[str], length: int, least_words: int) -> Iterator[tuple[int,
             yield start, xxhash.xxh3_64_intdigest("\n".join(joined[start : start + length]))
 
 
-def _hashed(id_type: str, run_sentences: int, least_words: int):
+def _hashed(run_sentences: int, least_words: int):
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, hashes = [], [], []
@@ -70,7 +70,7 @@ def drop_repeats(docs: DataFrame, run_sentences: int = 2, least_words: int = 10)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", text_key().alias("text_key"), whole_text().alias("text"))
     spans = rows.mapInArrow(
-        _hashed(id_type, run_sentences, least_words), f"doc_id {id_type}, text_key long, start int, span long"
+        _hashed(run_sentences, least_words), f"doc_id {id_type}, text_key long, start int, span long"
     )
     spans = saved(spans, "sentence-spans")
     here = F.struct("doc_id", "text_key", "start")
