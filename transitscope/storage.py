@@ -42,11 +42,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/transitscope/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a table to a fresh folder and read it back, so that later steps and retries start
-    from the finished files."""
+    from the finished files. Without `compression` the session's own is used."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
