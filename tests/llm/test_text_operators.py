@@ -260,8 +260,10 @@ def test_language_model(docs, nothing):
 
 
 def test_language_model_probabilities_sum_to_one(docs):
-    model = language_model.fit(docs.select(F.coalesce("text", F.lit("")).alias("text")), file_tokens=500)
-    table = language_model.word_ids(model)
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    model = language_model.fit_words(texts, file_tokens=500)
+    table = language_model.WordIds(model)
+    model = language_model.fit_levels(language_model.numbered(texts, model), model, order=3, file_tokens=500)
     known = sorted({w for _, t in _rows(docs) for w in t.encode().lower().split()})
     for context in ([known[3], known[40]], [language_model.END, known[7]], [b"never", b"seen"]):
         ids = np.concatenate([table.of([*context, w]) for w in [*known, language_model.END, b"unheard"]])

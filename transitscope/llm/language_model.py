@@ -6,8 +6,9 @@ its place among the words that follow the context without its first word, so its
 stay small, and a lookup searches only that context's successors. Probabilities (interpolated
 modified Kneser-Ney discounts) and backoff weights take one byte each.
 
-Counts come from every training document. What a task holds is bounded by `file_tokens`; the
-number of files grows with the corpus.
+Texts are split into words twice: to count the words, and to write each text as the numbers of
+its words. Longer n-grams are counted, and texts scored, from those numbers. Counts come from
+every training document. The number of files grows with the corpus.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
+from itertools import pairwise, repeat
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +33,10 @@ from transitscope.llm.elias_fano import EliasFano, open_arrays, write_arrays
 
 END = b""  # stands behind every text, and before the first; no word is empty
 STEPS = 16  # a stored byte counts sixteenths of a decade
-CHUNK_TOKENS = 500_000
+CHUNK_TOKENS = 400_000
+CHUNK_BYTES = 2_000_000
 TABLE_WORDS = 250_000
-SLICE_ROWS = 500
+UNMET = -2
 
 
 def stored(log10: np.ndarray) -> np.ndarray:
@@ -94,31 +98,55 @@ class Model:
     ) -> tuple[np.ndarray, ...]:
         """Number of each n-gram and its place among its parent's children (-1 if absent or not asked
         for), its log10 probability, and the parent's backoff weight (0 for absent parents)."""
-        number, place = np.full(len(parents), -1), np.full(len(parents), -1)
-        score, backoff = np.zeros(len(parents)), np.zeros(len(parents))
         span, first = self.levels[level - 2].span, self.levels[level - 2].first
         known = np.flatnonzero(parents >= 0)
-        part = parents[known] // span
-        # Small integers are sorted by counting.
-        part = part.astype(np.min_scalar_type(part.max(initial=0)))
-        order = np.argsort(part, kind="stable")
-        known, part = known[order], part[order]
-        for i in np.unique(part).tolist():
-            mine = known[np.searchsorted(part, i) : np.searchsorted(part, i, side="right")]
+        # Each distinct n-gram is looked up once, in order, so that neighbours share cache lines.
+        order, starts = grouped(parents[known], children[known] + 1)
+        parent, child = parents[known][order[starts]], children[known][order[starts]]
+        number, place = np.full(len(parent), -1), np.full(len(parent), -1)
+        score, backoff = np.zeros(len(parent)), np.zeros(len(parent))
+        part = parent // span
+        for a, b in runs(part):
+            i = int(part[a])
             if first[i] == first[i + 1]:
                 continue
             arrays = open_arrays(self.file(level, i))
-            parent, child, width = parents[mine] - i * span, children[mine], int(arrays["width"][0])
-            backoff[mine] = restored(arrays["backoff"][parent])
-            likely = (child >= 0) & (child < width)
-            mine, parent, child = mine[likely], parent[likely], child[likely]
-            at = EliasFano(arrays, "children").find(parent * width + child)
-            mine, parent, at = mine[at >= 0], parent[at >= 0], at[at >= 0]
-            number[mine] = at + first[i]
+            own, width = parent[a:b] - i * span, int(arrays["width"][0])
+            backoff[a:b] = restored(arrays["backoff"][own])
+            likely = np.flatnonzero((child[a:b] >= 0) & (child[a:b] < width))
+            at = EliasFano(arrays, "children").find(own[likely] * width + child[a:b][likely])
+            likely, at = likely[at >= 0], at[at >= 0]
+            number[a + likely] = at + first[i]
             if places:
-                place[mine] = at - EliasFano(arrays, "pointers")[parent]
-            score[mine] = restored(arrays["score"][at])
-        return number, place, score, backoff
+                place[a + likely] = at - EliasFano(arrays, "pointers")[own[likely]]
+            score[a + likely] = restored(arrays["score"][at])
+
+        times = np.diff(np.append(starts, len(order)))
+
+        def everywhere(found: np.ndarray, absent: int) -> np.ndarray:
+            values = np.full(len(parents), absent, found.dtype)
+            values[known[order]] = np.repeat(found, times)
+            return values
+
+        return everywhere(number, -1), everywhere(place, -1), everywhere(score, 0), everywhere(backoff, 0)
+
+
+def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))[: len(values)]
+    return pairwise([*starts.tolist(), len(values)])
+
+
+def grouped(parent: np.ndarray, child: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that sorts pairs, and where each distinct pair starts in it."""
+    width = int(child.max(initial=0)) + 1
+    if int(parent.max(initial=0)) < 2**62 // width:
+        order = np.argsort(parent * width + child)
+    else:
+        order = np.lexsort((child, parent))
+    p, c = parent[order], child[order]
+    new = np.concatenate(([True], (p[1:] != p[:-1]) | (c[1:] != c[:-1])))
+    return order, np.flatnonzero(new[: len(p)])
 
 
 class WordIds(dict):
@@ -131,39 +159,28 @@ class WordIds(dict):
     def of(self, tokens: list[bytes]) -> np.ndarray:
         if len(self) >= TABLE_WORDS:
             self.clear()
-        new = list({*tokens}.difference(self))
+        ids = np.fromiter(map(self.get, tokens, repeat(UNMET)), np.int64, len(tokens))
+        unmet = np.flatnonzero(ids == UNMET)
+        tokens = [tokens[i] for i in unmet.tolist()]
+        new = list({*tokens})
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in new], np.uint64)
         self.update(zip(new, self.model.word_ids(hashes).tolist(), strict=True))
-        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
-
-
-@lru_cache(maxsize=1)
-def _word_table(words_only: Model) -> WordIds:
-    return WordIds(words_only)
+        ids[unmet] = [self[w] for w in tokens]
+        return ids
 
 
-def word_ids(model: Model) -> WordIds:
-    """One table per Python worker, the same for a model's levels as they grow."""
-    return _word_table(replace(model, levels=()))
+def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """A batch in runs of whole rows, whose sizes add up to about `most`."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    for a, b in runs(np.concatenate(([0], ends[:-1]))[: len(ends)] // most):
+        yield batch.slice(a, b - a)
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[int], list[bytes]]]:
-    """Documents in chunks of about CHUNK_TOKENS: first columns, lengths and tokens with END
-    behind each text."""
-    rows, sizes, tokens = [], [], []
-    for batch in (whole.slice(at, SLICE_ROWS) for whole in batches for at in range(0, whole.num_rows, SLICE_ROWS)):
-        *others, texts = batch.columns
-        for row, text in zip(zip(*(c.to_pylist() for c in others), strict=True) if others else [()] * len(texts), texts_of(texts), strict=True):
-            found = words(text)
-            rows.append(row)
-            sizes.append(len(found) + 1)
-            tokens += found
-            tokens.append(END)
-            if len(tokens) >= CHUNK_TOKENS:
-                yield rows, sizes, tokens
-                rows, sizes, tokens = [], [], []
-    if rows:
-        yield rows, sizes, tokens
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Rows in small slices with their texts, which are the last column."""
+    for batch in batches:
+        for rows in slices(batch, pc.binary_length(batch.columns[-1]), CHUNK_BYTES):
+            yield rows, texts_of(rows.columns[-1])
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,14 +190,46 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in counts], np.uint64).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array([*counts.values()], pa.int64())], names=["hash", "n"])
 
-    for _, _, tokens in chunks(batches):
-        counts.update(tokens)
+    for _, texts in text_slices(batches):
+        for text in texts:
+            counts.update(words(text))
+        counts[END] += len(texts)
         if len(counts) >= TABLE_WORDS:
             yield flushed()
             counts.clear()
     yield flushed()
 
 
+def numbered(docs: DataFrame, model: Model) -> DataFrame:
+    """`docs` with its last column, the text, replaced by `ids`: the numbers of the text's words and
+    of the end behind them, -1 for words that the model does not know."""
+    kind, arrow_kind = ("int", pa.int32()) if model.n_words < 2**31 else ("bigint", pa.int64())
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordIds(model)
+        for rows, texts in text_slices(batches):
+            tokens, ends = [], [0]
+            for text in texts:
+                tokens += words(text)
+                tokens.append(END)
+                ends.append(len(tokens))
+            ids = pa.array(table.of(tokens)).cast(arrow_kind)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists], names=[*rows.schema.names[:-1], "ids"])
+
+    others = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema[:-1]]
+    return docs.mapInArrow(number, ", ".join([*others, f"ids array<{kind}>"]))
+
+
+def id_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows in chunks of about CHUNK_TOKENS, with the length of each text and all their ids, which
+    are the last column."""
+    for batch in batches:
+        for rows in slices(batch, pc.list_value_length(batch.columns[-1]), CHUNK_TOKENS):
+            lists = rows.columns[-1]
+            yield rows, pc.list_value_length(lists).to_numpy(), lists.flatten().to_numpy().astype(np.int64)
+
+
 def discounts(counts: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2 and more, from how many n-grams have counts 1 to 4."""
     n = np.bincount(np.minimum(counts, 5), minlength=6)[1:5] + 1.0
@@ -190,7 +239,7 @@ def discounts(counts: np.ndarray) -> np.ndarray:
 
 def nodes(model: Model, level: int, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each place of a token sequence the n-gram of length `level` ending there, as parent and
-    child, with the log10 probability by its shorter contexts."""
+    child, with the log10 probability by its shorter contexts and the last token's count."""
     end = model_end(model)
     counts = model.word_counts(ids)
     score = model.word_scores(ids, counts)
@@ -209,33 +258,20 @@ def model_end(model: Model) -> int:
     return int(model.word_ids(np.array([xxhash.xxh64_intdigest(END)], np.uint64))[0])
 
 
-def grouped(parent: np.ndarray, child: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts pairs, and where each distinct pair starts in it."""
-    width = int(child.max(initial=0)) + 1
-    if int(parent.max(initial=0)) < 2**62 // width:
-        order = np.argsort(parent * width + child)
-    else:
-        order = np.lexsort((child, parent))
-    p, c = parent[order], child[order]
-    return order, np.flatnonzero(np.concatenate(([True], (p[1:] != p[:-1]) | (c[1:] != c[:-1]))))
-
-
 def count_ngrams(model: Model, level: int, span: int):
     """Distinct n-grams of each chunk with counts, packed into one row for each file of the level."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_ids(model)
-        for _, _, tokens in chunks(batches):
-            parent, child, score, _ = nodes(model, level, table.of([END, *tokens]))
+        for _, _, ids in id_chunks(batches):
+            parent, child, score, _ = nodes(model, level, np.concatenate(([model_end(model)], ids)))
             real = np.flatnonzero((parent >= 0) & (child >= 0))
             parent, child, score = parent[real], child[real], score[real]
             order, starts = grouped(parent, child)
             n = np.diff(np.append(starts, len(order)))
             parent, child, score = (x[order[starts]] for x in (parent, child, score))
             part = parent // span
-            cuts = np.flatnonzero(np.concatenate((part[:1] >= 0, part[1:] != part[:-1])))
             rows = []
-            for a, b in zip(cuts, [*cuts[1:], len(part)], strict=True):
+            for a, b in runs(part):
                 local = parent[a:b] - part[a] * span
                 kinds = (np.diff(local, prepend=0), "<u4"), (child[a:b], "<u8" if child[a:b].max() >> 32 else "<u4"), (n[a:b], "<u4")
                 packed = [pa.compress(x.astype(k).view(np.uint8).reshape(b - a, -1).T.tobytes(), "zstd", asbytes=True) for x, k in kinds]
@@ -314,9 +350,8 @@ def _files(rows: DataFrame, write: Callable, n_files: int) -> tuple[int, ...]:
     return tuple(np.cumsum([0, *(sizes.get(i, 0) for i in range(n_files))]).tolist())
 
 
-def fit(texts: DataFrame, order: int = 3, file_tokens: int = 1_000_000) -> Model:
-    """Count the single text column of every row and write the trie. The driver sees sizes only,
-    one number for each file."""
+def fit_words(texts: DataFrame, file_tokens: int) -> Model:
+    """Count the words of the single text column and write the first level."""
     folder = storage.fresh_dir(texts.sparkSession, "ngram-trie")
     counts = texts.mapInArrow(count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     counts = saved(counts, "word-counts")
@@ -326,56 +361,58 @@ def fit(texts: DataFrame, order: int = 3, file_tokens: int = 1_000_000) -> Model
     bits = max(1, ceil(n_words / file_tokens).bit_length())
     filed = counts.withColumn("part", F.shiftrightunsigned("hash", 64 - bits))
     first = _files(filed, write_words(folder), 2**bits) if n_words else (0,) * (2**bits + 1)
-    if not n_words:
-        return Model(folder, 0, 0, 0.0, bits, first)
-    model = Model(folder, n_tokens, n_words, (once + 1) / (once + 2 * twice + 2), bits, first)
-    parents = n_words
-    for level in range(2, order + 1):
-        span = max(1, ceil(parents * min(1, file_tokens / n_tokens)))
-        ngrams = texts.mapInArrow(count_ngrams(model, level, span), PACKED_DDL)
-        first = _files(ngrams, write_level(folder, level, span, parents), ceil(parents / span))
+    return Model(folder, n_tokens, n_words, (once + 1) / (once + 2 * twice + 2), bits, first)
+
+
+def fit_levels(ids: DataFrame, model: Model, order: int, file_tokens: int) -> Model:
+    """Count the n-grams of two to `order` words in the single column of numbered texts and write
+    their levels. The driver sees sizes only, one number for each file."""
+    parents = model.n_words
+    for level in range(2, order + 1) if parents else ():
+        span = max(1, ceil(parents * min(1, file_tokens / model.n_tokens)))
+        ngrams = ids.mapInArrow(count_ngrams(model, level, span), PACKED_DDL)
+        first = _files(ngrams, write_level(model.folder, level, span, parents), ceil(parents / span))
         model = replace(model, levels=(*model.levels, Level(span, first)))
         parents = first[-1]
     return model
 
 
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, n_tokens, n_known, base_score and score of every row of (doc_id, text)."""
+def score_numbered(docs: DataFrame, model: Model) -> DataFrame:
+    """The columns of `docs` with n_tokens, n_known, base_score and score for the last one, `ids`."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_ids(model) if model.n_words else None
-        for rows, sizes, tokens in chunks(batches):
-            starts = np.cumsum([0, *sizes[:-1]])
-            if table is None:
-                counts, scores = np.zeros(len(tokens)), np.zeros(len(tokens))
-            else:
-                ids = table.of([END, *tokens])
+        for rows, sizes, ids in id_chunks(batches):
+            starts = np.cumsum(sizes) - sizes
+            counts, scores = np.zeros(len(ids)), np.zeros(len(ids))
+            if model.n_words:
                 order = len(model.levels) + 1
-                parent, child, shorter, counts = nodes(model, order, ids)
+                parent, child, shorter, counts = nodes(model, order, np.concatenate(([model_end(model)], ids)))
                 number, _, found, backoff = model.search(order, parent, child, places=False)
-                scores = np.where(number >= 0, found, shorter + backoff)[1:]
-                counts = counts[1:]
+                scores, counts = np.where(number >= 0, found, shorter + backoff)[1:], counts[1:]
             base = np.log10((counts + 1) / (model.n_tokens + model.n_words + 1))
             sums = [np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64), base, scores)]
-            columns = [pa.array([r[0] for r in rows], id_type), pa.array(sizes, pa.int64()), *map(pa.array, sums)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+            columns = [*rows.columns[:-1], pa.array(sizes.astype(np.int64)), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names[:-1], *SCORES])
+
+    others = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema[:-1]]
+    return docs.mapInArrow(score, ", ".join([*others, *(f"{name} {kind}" for name, kind in SCORES.items())]))
+
 
-    id_type = pa.int64() if docs.schema["doc_id"].dataType.simpleString() == "bigint" else None
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
-    return docs.select("doc_id", "text").mapInArrow(score, schema)
+SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, order: int = 3, file_tokens: int = 1_000_000) -> DataFrame:
     """Score every row with a model of the rows where `held_out` is false.
 
     Null counts as the empty text, which is an end alone. Repeated rows count and score each on
     their own. Without training rows every score is 0. Other columns are ignored.
     """
-    rows = docs.select("doc_id", whole_text().alias("text"))
-    model = fit(rows.where(~held_out).select("text"))
-    return score_texts(rows, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    rows = docs.select("doc_id", held_out.alias("held_out"), whole_text().alias("text"))
+    model = fit_words(rows.where("not held_out").select("text"), file_tokens)
+    rows = saved(numbered(rows, model), "numbered-texts", compression="zstd")
+    model = fit_levels(rows.where("not held_out").select("ids"), model, order, file_tokens)
+    scored = score_numbered(rows, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
