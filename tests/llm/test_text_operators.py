@@ -8,6 +8,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -259,6 +260,21 @@ def test_language_model(docs, nothing):
     assert language_model.score_documents(nothing, held_out).count() == 0
 
 
+def test_ngram_counts_merge_in_steps(monkeypatch):
+    monkeypatch.setattr(language_model, "MERGED_ROWS", 50)
+    rng, want, rows = np.random.default_rng(5), Counter(), []
+    for _ in range(30):
+        ngrams = np.unique(rng.integers(0, 400, 40))
+        n = rng.integers(1, 9, len(ngrams))
+        want.update(dict(zip(ngrams.tolist(), n.tolist(), strict=True)))
+        rows.append((0, *language_model.packed(ngrams // 20, ngrams % 20, n, ngrams % 251)))
+    rows = [dict(zip(language_model.PACKED.names, row, strict=True)) for row in rows]
+    batches = iter(pa.Table.from_pylist(rows, language_model.PACKED).to_batches(max_chunksize=7))
+    ngrams, n, lower = language_model.merged(batches, 20)
+    assert list(zip(ngrams.tolist(), n.tolist(), strict=True)) == sorted(want.items())
+    assert (lower == ngrams % 251).all()
+
+
 def test_language_model_probabilities_sum_to_one(docs):
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     model = language_model.fit_words(texts, file_tokens=500)

@@ -36,6 +36,7 @@ STEPS = 16  # a stored byte counts sixteenths of a decade
 CHUNK_TOKENS = 400_000
 CHUNK_BYTES = 2_000_000
 TABLE_WORDS = 250_000
+MERGED_ROWS = 500_000
 UNMET = -2
 
 
@@ -272,10 +273,7 @@ def count_ngrams(model: Model, level: int, span: int):
             part = parent // span
             rows = []
             for a, b in runs(part):
-                local = parent[a:b] - part[a] * span
-                kinds = (np.diff(local, prepend=0), "<u4"), (child[a:b], "<u8" if child[a:b].max() >> 32 else "<u4"), (n[a:b], "<u4")
-                packed = [pa.compress(x.astype(k).view(np.uint8).reshape(b - a, -1).T.tobytes(), "zstd", asbytes=True) for x, k in kinds]
-                rows.append((int(part[a]), int(b - a), *packed, pa.compress(stored(score[a:b]).tobytes(), "zstd", asbytes=True)))
+                rows.append((int(part[a]), *packed(parent[a:b] - part[a] * span, child[a:b], n[a:b], stored(score[a:b]))))
             yield pa.RecordBatch.from_pylist([dict(zip(PACKED.names, row, strict=True)) for row in rows], PACKED)
 
     return count
@@ -287,6 +285,14 @@ PACKED = pa.schema(
 PACKED_DDL = "part long, size long, parents binary, children binary, counts binary, lower binary"
 
 
+def packed(parent: np.ndarray, child: np.ndarray, n: np.ndarray, lower: np.ndarray) -> tuple:
+    """N-grams in ascending order as one row: their number and compressed columns, with the bytes of
+    integers stored by significance."""
+    kinds = (np.diff(parent, prepend=0), "<u4"), (child, "<u8" if child.max() >> 32 else "<u4"), (n, "<u4"), (lower, "u1")
+    planes = (x.astype(kind).view(np.uint8).reshape(len(x), -1).T.tobytes() for x, kind in kinds)
+    return len(parent), *(pa.compress(data, "zstd", asbytes=True) for data in planes)
+
+
 def unpacked(size: int, data: bytes, widths: tuple[int, ...] = (4,)) -> np.ndarray:
     """Integers whose bytes were stored by significance."""
     for width in widths:
@@ -295,40 +301,73 @@ def unpacked(size: int, data: bytes, widths: tuple[int, ...] = (4,)) -> np.ndarr
         except (OSError, ValueError):
             continue
         if raw.size == size * width:
-            return np.frombuffer(raw, np.uint8).reshape(width, size).T.copy().view(f"<u{width}")[:, 0].astype(np.int64)
+            return np.frombuffer(raw, np.uint8).reshape(width, size).T.copy().view(f"<u{width}")[:, 0]
     raise ValueError("a packed column has an unexpected size")
 
 
-def write_level(folder: str, level: int, span: int, n_parents: int):
+def merged(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, ...]:
+    """Distinct n-grams of packed rows as parent * width + child, ascending, with counts and lower
+    scores. Rows are merged as soon as they outnumber the n-grams merged before, so that a
+    frequent parent takes memory for its distinct children only."""
+    held, n_merged, n_new = [], 0, 0
+
+    def merge() -> tuple[np.ndarray, ...]:
+        keys, counts, lower = (np.concatenate(columns) for columns in zip(*held, strict=True))
+        held.clear()
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        return keys[starts], np.add.reduceat(counts, starts, dtype=np.int64), lower[order[starts]]
+
+    for batch in batches:
+        for at in range(batch.num_rows):
+            size, parents, children, counts, lower = (c[at].as_py() for c in batch.select(PACKED.names[1:]).columns)
+            keys = np.cumsum(unpacked(size, parents), dtype=np.int64) * width
+            keys += unpacked(size, children, (8, 4)).astype(np.int64)
+            held.append((keys, unpacked(size, counts), unpacked(size, lower, (1,))))
+            n_new += size
+            if n_new >= max(n_merged, MERGED_ROWS):
+                held.append(merge())
+                n_merged, n_new = len(held[0][0]), 0
+    return merge()
+
+
+def smoothed(parent: np.ndarray, n: np.ndarray, lower: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stored scores of n-grams and backoff weights of their `size` parents."""
+    off = discounts(n)[np.minimum(n, 3)]
+    total = np.bincount(parent, n, size)
+    spared = np.bincount(parent, off, size) / np.maximum(total, 1)
+    scores = np.empty(len(n), np.uint8)
+    for at in range(0, len(n), MERGED_ROWS):
+        some = slice(at, at + MERGED_ROWS)
+        mine = parent[some]
+        p = (n[some] - off[some]) / total[mine] + spared[mine] * 10 ** restored(lower[some])
+        scores[some] = stored(np.log10(np.minimum(p, 1)))
+    return scores, stored(np.where(total > 0, np.log10(np.maximum(spared, 1e-9)), 0))
+
+
+def write_level(folder: str, level: int, span: int, n_parents: int, n_words: int):
     """Merge the counts for one file of the trie, smooth them and write the file."""
 
-    def write(table: pa.Table) -> pa.Table:
-        part = table["part"][0].as_py()
-        rows = table.to_pylist()
-        parent = np.concatenate([np.cumsum(unpacked(r["size"], r["parents"])) for r in rows])
-        child = np.concatenate([unpacked(r["size"], r["children"], (8, 4)) for r in rows])
-        n = np.concatenate([unpacked(r["size"], r["counts"]) for r in rows])
-        lower = np.concatenate([unpacked(r["size"], r["lower"], (1,)) for r in rows])
-        order, starts = grouped(parent, child)
-        n = np.add.reduceat(n[order], starts)
-        parent, child, lower = (x[order[starts]] for x in (parent, child, lower))
+    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = key[0].as_py()
         size = min(span, n_parents - part * span)
-        off = discounts(n)[np.minimum(n, 3)]
-        total = np.bincount(parent, n, size)
-        spared = np.bincount(parent, off, size) / np.maximum(total, 1)
-        p = (n - off) / total[parent] + spared[parent] * 10 ** restored(lower)
-        width = int(child.max()) + 1
+        ngrams, n, lower = merged(batches, n_words)
+        parent = ngrams // n_words
+        scores, backoff = smoothed(parent, n, lower, size)
+        ngrams -= parent * n_words
+        width = int(ngrams.max()) + 1
         write_arrays(
             f"{folder}/level-{level}/{part}",
             {
                 "width": np.array([width]),
-                "score": stored(np.log10(np.minimum(p, 1))),
-                "backoff": stored(np.where(total > 0, np.log10(np.maximum(spared, 1e-9)), 0)),
+                "score": scores,
+                "backoff": backoff,
                 **EliasFano.arrays(np.searchsorted(parent, np.arange(size)), "pointers"),
-                **EliasFano.arrays(parent * width + child, "children"),
+                **EliasFano.arrays(parent * width + ngrams, "children"),
             },
         )
-        return pa.table({"part": [part], "size": [len(n)]})
+        yield pa.RecordBatch.from_pydict({"part": [part], "size": [len(n)]})
 
     return write
 
@@ -371,7 +410,7 @@ def fit_levels(ids: DataFrame, model: Model, order: int, file_tokens: int) -> Mo
     for level in range(2, order + 1) if parents else ():
         span = max(1, ceil(parents * min(1, file_tokens / model.n_tokens)))
         ngrams = ids.mapInArrow(count_ngrams(model, level, span), PACKED_DDL)
-        first = _files(ngrams, write_level(model.folder, level, span, parents), ceil(parents / span))
+        first = _files(ngrams, write_level(model.folder, level, span, parents, model.n_words), ceil(parents / span))
         model = replace(model, levels=(*model.levels, Level(span, first)))
         parents = first[-1]
     return model
