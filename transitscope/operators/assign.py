@@ -242,8 +242,10 @@ def site_to_site_flows(od: DataFrame, sites: DataFrame, radius_km: float = RADIU
     def closest(c: str) -> Column:
         return F.array_min(F.transform(F.col(c), lambda t: F.struct(t["km"].alias("km"), t["t_site_id"].alias("s"))))["s"]
 
+    # The generator keeps the filter from copying the distances below it.
+    ends = F.struct(closest("_from").alias("from_site"), closest("_to").alias("to_site"))
     return (
-        x.select(closest("_from").alias("from_site"), closest("_to").alias("to_site"))
+        x.select(F.inline(F.array(ends)))
         .filter(F.col("from_site").isNotNull() & F.col("to_site").isNotNull())
         .groupBy("from_site", "to_site")
         .agg(F.count(F.lit(1)).alias("trips"))
