@@ -67,6 +67,11 @@ class Model:
     first_word: tuple[int, ...]
     levels: tuple[Level, ...] = field(default=())
 
+    @property
+    def id_kind(self) -> np.dtype:
+        """How the numbers of a text's words are stored."""
+        return np.dtype("<i4" if self.n_words < 2**31 else "<i8")
+
     def file(self, level: int, part: int) -> str:
         return f"{self.folder}/level-{level}/{part}"
 
@@ -203,8 +208,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def numbered(docs: DataFrame, model: Model) -> DataFrame:
     """`docs` with its last column, the text, replaced by `ids`: the numbers of the text's words and
-    of the end behind them, -1 for words that the model does not know."""
-    kind, arrow_kind = ("int", pa.int32()) if model.n_words < 2**31 else ("bigint", pa.int64())
+    of the end behind them, -1 for words that the model does not know, as bytes (see id_kind)."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordIds(model)
@@ -214,21 +218,24 @@ def numbered(docs: DataFrame, model: Model) -> DataFrame:
                 tokens += words(text)
                 tokens.append(END)
                 ends.append(len(tokens))
-            ids = pa.array(table.of(tokens)).cast(arrow_kind)
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
-            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists], names=[*rows.schema.names[:-1], "ids"])
+            places = np.array(ends, np.int32) * model.id_kind.itemsize
+            data = table.of(tokens).astype(model.id_kind)
+            ids = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(places), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], ids], names=[*rows.schema.names[:-1], "ids"])
 
     others = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema[:-1]]
-    return docs.mapInArrow(number, ", ".join([*others, f"ids array<{kind}>"]))
+    return docs.mapInArrow(number, ", ".join([*others, "ids binary"]))
 
 
-def id_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def id_chunks(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows in chunks of about CHUNK_TOKENS, with the length of each text and all their ids, which
     are the last column."""
     for batch in batches:
-        for rows in slices(batch, pc.list_value_length(batch.columns[-1]), CHUNK_TOKENS):
-            lists = rows.columns[-1]
-            yield rows, pc.list_value_length(lists).to_numpy(), lists.flatten().to_numpy().astype(np.int64)
+        for rows in slices(batch, pc.binary_length(batch.columns[-1]), CHUNK_TOKENS * kind.itemsize):
+            texts = rows.columns[-1]
+            ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1] // kind.itemsize
+            ids = np.frombuffer(texts.buffers()[2], kind)[ends[0] : ends[-1]]
+            yield rows, np.diff(ends), ids.astype(np.int64)
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -263,7 +270,7 @@ def count_ngrams(model: Model, level: int, span: int):
     """Distinct n-grams of each chunk with counts, packed into one row for each file of the level."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, ids in id_chunks(batches):
+        for _, _, ids in id_chunks(batches, model.id_kind):
             parent, child, score, _ = nodes(model, level, np.concatenate(([model_end(model)], ids)))
             real = np.flatnonzero((parent >= 0) & (child >= 0))
             parent, child, score = parent[real], child[real], score[real]
@@ -420,7 +427,7 @@ def score_numbered(docs: DataFrame, model: Model) -> DataFrame:
     """The columns of `docs` with n_tokens, n_known, base_score and score for the last one, `ids`."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sizes, ids in id_chunks(batches):
+        for rows, sizes, ids in id_chunks(batches, model.id_kind):
             starts = np.cumsum(sizes) - sizes
             counts, scores = np.zeros(len(ids)), np.zeros(len(ids))
             if model.n_words:
