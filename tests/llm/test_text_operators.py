@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from transitscope.llm import (
     components,
+    elias_fano,
     exact_dedup,
     language_model,
     line_dedup,
@@ -260,6 +261,15 @@ def test_language_model(docs, nothing):
     assert language_model.score_documents(nothing, held_out).count() == 0
 
 
+def test_trie_files_are_mapped_not_copied(tmp_path):
+    arrays = {"a": np.arange(1_000_000), "none": np.zeros(0, np.uint8), "b": np.arange(3, dtype=np.uint8)}
+    elias_fano.write_arrays(f"file://{tmp_path}/level/0", arrays)
+    before = pa.total_allocated_bytes()
+    found = elias_fano.open_arrays(f"file://{tmp_path}/level/0")
+    assert pa.total_allocated_bytes() - before < 100_000
+    assert all(found[name].dtype == a.dtype and (found[name] == a).all() and len(found[name]) == len(a) for name, a in arrays.items())
+
+
 def test_ngram_counts_merge_in_steps(monkeypatch):
     monkeypatch.setattr(language_model, "MERGED_ROWS", 50)
     rng, want, rows = np.random.default_rng(5), Counter(), []

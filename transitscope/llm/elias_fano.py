@@ -37,7 +37,8 @@ def open_arrays(path: str) -> dict[str, np.ndarray]:
     reader = pa.ipc.open_file(source)
     kinds = json.loads(reader.schema.metadata[b"kinds"])
     row = reader.get_batch(0)
-    return {key: np.frombuffer(row.column(key)[0].as_buffer(), kind) for key, kind in kinds.items()}
+    # The columns' own buffers stay in the mapped file; a value taken from a column would be a copy.
+    return {key: np.frombuffer(row.column(key).buffers()[2] or b"", kind) for key, kind in kinds.items()}
 
 
 def nth_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
