@@ -12,6 +12,7 @@ from transitscope import storage
 from transitscope.config import CITY_BOX, PRESETS, SAVED_TABLE_K, SAVED_TABLE_MAX_ITER
 from transitscope.operators import assign as A
 from transitscope.operators import cluster as C
+from transitscope.operators import demand as D
 from transitscope.operators import layers as L
 from transitscope.operators import stations as S
 from transitscope.operators import trips as T
@@ -443,3 +444,46 @@ def hotspots_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = T.point_weights(Inputs(spark, data_dir).points())
     p = PRESETS["all"]
     return C.fit_hotspots(weights, p.k, p.max_iter, weight_col="n")
+
+
+def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feed's trips and in-box endpoints develop over the months."""
+    return D.monthly_demand(D.timed_trips(Inputs(spark, data_dir).parsed))
+
+
+def site_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each proposed site is busy, for planning service."""
+    inp = Inputs(spark, data_dir)
+    return D.site_hourly_demand(D.timed_trips(inp.parsed), inp.sites())
+
+
+def bike_trips_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bike trips from overlapping archives, each kept in the first file that has it."""
+    parsed = Inputs(spark, data_dir, ["bike"]).parsed["bike"].filter(F.col("status") == "accepted")
+    columns = [c for c in FD.TRIP_COLUMNS if c != "source"]
+    lines = storage.saved(parsed.select(FD.clean_bike_line(F.col("line")).alias("line"), *columns), "bike-lines")
+    return storage.saved(T.first_published(lines).select(*columns), "bike-trips")
+
+
+def strict_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each trip file whole or not at all. The trips of loaded files are written as a table;
+    the result tells for each file whether it was loaded and which line stopped it."""
+    rows = storage.saved(P.ingest_rows(Inputs(spark, data_dir).parsed), "strict-ingest")
+    files = storage.saved(T.strict_files(rows), "strict-files")
+    failed = files.filter(~F.col("loaded")).select("source", "file_name")
+    trips = rows.filter(F.col("status") == "accepted").select(*FD.TRIP_COLUMNS)
+    storage.saved(trips.join(failed, ["source", "file_name"], "left_anti"), "strict-trips")
+    return files
+
+
+def trip_subway_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the subway serves each in-box cab trip, as changes of route."""
+    inp = _cab(spark, data_dir)
+    return A.trip_subway_changes(inp.od(), inp.stations())
+
+
+def choose_hotspot_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotspots for 5, 20 and 25 centers with their costs, to choose the number by."""
+    weights = storage.saved(T.point_weights(Inputs(spark, data_dir).points()), "point-weights")
+    few, some, many = (C.hotspot_choice(weights, k) for k in (5, 20, 25))
+    return few.union(some).union(many)

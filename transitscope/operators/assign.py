@@ -16,6 +16,8 @@ candidate stops come from a broadcast array per site instead of one row per stop
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -282,16 +284,13 @@ def trip_nearest_station(od: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def route_reach(od: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
-    """Per route: trips whose start and end are each under the radius from some stop of it.
-
-    Each trip gets the set of routes near its start and near its end from per-cell station
-    arrays; their intersection is exploded and counted. No trip row is shuffled.
-    """
+def routes_at_ends(od: DataFrame, stations: DataFrame, radius_km: float, keep: list[str]) -> DataFrame:
+    """`keep` columns of each trip with start_routes and end_routes: the routes that stop under
+    the radius from its start and its end, from per-cell station arrays. No trip row is shuffled."""
     targets = stations.select(F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), F.col("routes").alias("t_routes"))
     stats = target_stats(targets, "t_lat")
     x = radius_candidates(
-        od.select(*COORDS), targets, radius_km,
+        od.select(*keep, *COORDS), targets, radius_km,
         point_lat="start_lat", point_lon="start_lon", out_col="_a", stats=stats,
     )
     x = radius_candidates(x, targets, radius_km, point_lat="end_lat", point_lon="end_lon", out_col="_b", stats=stats)
@@ -299,8 +298,14 @@ def route_reach(od: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM
     def routes(c: str) -> Column:
         return F.array_distinct(F.flatten(F.transform(F.col(c), lambda t: t["t_routes"])))
 
+    return x.select(*keep, routes("_a").alias("start_routes"), routes("_b").alias("end_routes"))
+
+
+def route_reach(od: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """Per route: trips whose start and end are each under the radius from some stop of it."""
     counts = (
-        x.select(F.explode(F.array_intersect(routes("_a"), routes("_b"))).alias("route"))
+        routes_at_ends(od, stations, radius_km, [])
+        .select(F.explode(F.array_intersect("start_routes", "end_routes")).alias("route"))
         .groupBy("route")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
@@ -310,6 +315,37 @@ def route_reach(od: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM
     )
 
 
+def route_changes(stations: DataFrame) -> dict[str, dict[str, int]]:
+    """Fewest changes between any two linked routes; riders change where both routes stop.
+
+    The pairs of routes are few, however many trips there are: their number depends on the
+    subway network alone.
+    """
+    pairs = stations.select("routes", F.explode("routes").alias("a")).select("a", F.explode("routes").alias("b")).distinct()
+    linked: dict[str, set[str]] = {}
+    for a, b in pairs.collect():
+        linked.setdefault(a, set()).add(b)
+    changes = {}
+    for route in linked:
+        found, newest = {route: 0}, {route}
+        while newest:
+            newest = set().union(*(linked[r] for r in newest)) - found.keys()
+            found |= dict.fromkeys(newest, max(found.values()) + 1)
+        changes[route] = found
+    return changes
+
+
+def trip_subway_changes(od: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """Per trip the fewest changes of route from a stop near its start to one near its end; null
+    where either end has no stop under the radius or no chain of routes links them."""
+    table = F.from_json(F.lit(json.dumps(route_changes(stations))), "map<string, map<string, int>>")
+    options = F.transform(
+        "start_routes", lambda a: F.array_min(F.transform("end_routes", lambda b: F.try_element_at(F.try_element_at(table, a), b)))
+    )
+    ends = routes_at_ends(od, stations, radius_km, ORDER)
+    return ends.select(*ORDER, F.array_min(options).alias("changes"))
+
+
 def station_demand(points: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
     """Per station: in-box points whose nearest station it is, and those under the radius.
 

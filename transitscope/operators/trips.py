@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transitscope.config import CITY_BOX, Box
 from transitscope.functions.geo import haversine_km, in_box
-from transitscope.sources.feeds import TRIP_COLUMNS, accepted_trips, clean_bike_line, split_fields
+from transitscope.sources.feeds import TRIP_COLUMNS, accepted_trips, clean_bike_line, malformed, split_fields
 
 CAB_SOURCES = ("yellow", "green")
 POINT_COLUMNS = ["source", "file_name", "line_no", "side", "lat", "lon"]
@@ -211,7 +211,34 @@ def bike_overlap_lines(parsed_bike: DataFrame) -> DataFrame:
     )
 
 
+def first_published(lines: DataFrame) -> DataFrame:
+    """Rows of `lines` (file_name, line and others) whose text is in no file of a smaller name.
+
+    Only texts found in several files take part in the join, and Spark splits it where one text
+    has very many rows. Repeats inside the file that keeps a text remain.
+    """
+    repeated = lines.groupBy("line").agg(F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
+    repeated = repeated.filter(F.col("first_file") != F.col("last_file")).withColumnRenamed("line", "text")
+    again = (F.col("line") == F.col("text")) & (F.col("file_name") != F.col("first_file"))
+    return lines.join(repeated, again, "left_anti")
+
+
+def strict_files(rows: DataFrame) -> DataFrame:
+    """Per file: whether all its lines can be loaded, its trips if so, and else its first bad line.
+
+    `rows` are parsed lines with source, file_name, line_no, status and reason.
+    """
+    bad = F.min(F.when(malformed(), F.col("line_no")))
+    return rows.groupBy("source", "file_name").agg(bad.alias("bad_line_no"), F.count_if(F.col("status") == "accepted").alias("n")).select(
+        "source", "file_name",
+        F.col("bad_line_no").isNull().alias("loaded"),
+        F.when(F.col("bad_line_no").isNull(), F.col("n")).otherwise(0).cast("long").alias("trips"),
+        "bad_line_no",
+    )
+
+
 __all__ = [
+    "first_published", "strict_files",
     "pooled_trips", "trip_endpoints", "build_points", "build_od", "trip_distance",
     "trip_distance_quantiles", "head_trips", "column_counts", "duplicate_trips",
     "point_weights", "approx_distinct_locations", "source_box_share", "hot_pickup_pairs",

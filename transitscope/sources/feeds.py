@@ -179,6 +179,18 @@ def accepted_trips(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("status") == "accepted").select(*TRIP_COLUMNS)
 
 
+def malformed() -> Column:
+    """Whether a parsed line fails a strict load: a bad number, or any fault of a ride-hail line."""
+    return (F.col("status") == "rejected") & ((F.col("reason") == "number") | (F.col("source") == "uber"))
+
+
+def strict_trips(parsed: DataFrame) -> DataFrame:
+    """accepted_trips that fails the job, naming file and line, at a malformed line."""
+    place = F.concat(F.lit("malformed line "), F.col("line_no"), F.lit(" of "), F.col("file_name"))
+    keep = F.when(malformed(), F.raise_error(place).cast("boolean")).otherwise(F.col("status") == "accepted")
+    return parsed.filter(keep).select(*TRIP_COLUMNS)
+
+
 def read_feed(lines: DataFrame, feed: str, header: str | None = None) -> DataFrame:
     """Accepted trips of one feed. Uber rows have no end columns."""
     trips = accepted_trips(parse_feed(lines, feed, header))
