@@ -124,32 +124,41 @@ def lloyd_rounds(points: DataFrame, start: list[tuple[int, float, float]], round
     return spark.createDataFrame(rows, CENTER_SCHEMA + ", n bigint")
 
 
-def hotspot_choice(weights: DataFrame, k: int, max_iter: int = 25, seed: int = DEFAULT_SEED) -> DataFrame:
+def hotspot_choice(weights: DataFrame, k: int, max_iter: int = 25, starts: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """k centers of weighted coordinates (lat, lon, n), with the points nearest to each and the cost
-    of all: (k, cluster_id, lat, lon, n, cost).
+    of all: (k, cluster_id, lat, lon, n, cost). The cheapest fit of several starts is taken.
 
-    With at most k coordinates, each is a center. Where the fit returns fewer centers than k, the
+    With at most k coordinates, each is a center. Where a fit returns fewer centers than k, the
     coordinates farthest from them join. The driver holds k rows.
     """
+    spark = weights.sparkSession
     schema = "k int, cluster_id int, lat double, lon double, n bigint, cost double"
-    centers = [(r["lat"], r["lon"]) for r in weights.select("lat", "lon").limit(k + 1).collect()]
-    if not centers:
-        return weights.sparkSession.createDataFrame([], schema)
-    if len(centers) > k:
-        centers = [(r["lat"], r["lon"]) for r in fit_hotspots(weights, k, max_iter, seed, "n").collect()]
-    if len(centers) < k:
-        away = _nearest_center([(i, *c) for i, c in enumerate(centers)])["d2"]
-        more = weights.select("lat", "lon", away.alias("d2")).filter("d2 > 0").orderBy(F.desc("d2"), "lat", "lon")
-        centers += [(r["lat"], r["lon"]) for r in more.limit(k - len(centers)).collect()]
-    numbered = [(i, *c) for i, c in enumerate(sorted(centers))]
-    sums = (
-        weights.select(_nearest_center(numbered).alias("c"), "n")
-        .groupBy("c.cluster_id")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("c.d2") * F.col("n")).alias("cost"))
-        .collect()
-    )
-    counts, cost = {r["cluster_id"]: r["n"] for r in sums}, float(sum(r["cost"] for r in sums))
-    return weights.sparkSession.createDataFrame([(k, i, lat, lon, counts.get(i, 0), cost) for i, lat, lon in numbered], schema)
+    places = [(r["lat"], r["lon"]) for r in weights.select("lat", "lon").limit(k + 1).collect()]
+    if not places:
+        return spark.createDataFrame([], schema)
+    fits = []
+    for start in range(starts if len(places) > k else 1):
+        centers = places
+        if len(places) > k:
+            centers = [(r["lat"], r["lon"]) for r in fit_hotspots(weights, k, max_iter, seed + start, "n").collect()]
+            if len(centers) < k:
+                centers += _farthest(weights, centers, k - len(centers))
+        numbered = [(i, *c) for i, c in enumerate(sorted(centers))]
+        sums = (
+            weights.select(_nearest_center(numbered).alias("c"), "n")
+            .groupBy("c.cluster_id")
+            .agg(F.sum("n").alias("n"), F.sum(F.col("c.d2") * F.col("n")).alias("cost"))
+            .collect()
+        )
+        counts, cost = {r["cluster_id"]: r["n"] for r in sums}, float(sum(r["cost"] for r in sums))
+        fits.append((cost, [(k, i, lat, lon, counts.get(i, 0), cost) for i, lat, lon in numbered]))
+    return spark.createDataFrame(min(fits)[1], schema)
+
+
+def _farthest(places: DataFrame, centers: list[tuple[float, float]], count: int) -> list[tuple[float, float]]:
+    away = _nearest_center([(i, *c) for i, c in enumerate(centers)])["d2"]
+    rows = places.select("lat", "lon", away.alias("d2")).filter("d2 > 0").orderBy(F.desc("d2"), "lat", "lon").limit(count)
+    return [(r["lat"], r["lon"]) for r in rows.collect()]
 
 
 def sites_in_box(sites: DataFrame, box: Box = CITY_BOX) -> list[tuple[int, float, float]]:
