@@ -124,7 +124,7 @@ def lloyd_rounds(points: DataFrame, start: list[tuple[int, float, float]], round
     return spark.createDataFrame(rows, CENTER_SCHEMA + ", n bigint")
 
 
-def hotspot_choice(weights: DataFrame, k: int, max_iter: int = 25, starts: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+def hotspot_choice(weights: DataFrame, k: int, max_iter: int = 10, starts: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """k centers of weighted coordinates (lat, lon, n), with the points nearest to each and the cost
     of all: (k, cluster_id, lat, lon, n, cost). The cheapest fit of several starts is taken.
 
