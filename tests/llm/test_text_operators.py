@@ -227,6 +227,27 @@ def test_repeated_passages_stay_once(spark, nothing):
     assert substring_dedup.drop_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize(
+    "passage",
+    [
+        "Go. Run now! Where to? Up. Over the hill! Then down. Stop. Rest here! Not long. ",
+        "eggs\nmilk\nbread\nsalt\nblack tea\nrice\ntwo lemons\nflour\nhoney\noats\n",
+        "老磨坊在河边。它的轮子早就不转了。晚上没有人去那里。",
+    ],
+)
+def test_passages_of_short_sentences_stay_once(spark, passage):
+    texts = [f"A first story begins here. {passage}", f"Quite another start of a text! {passage}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc.doc_id: r.kept for r in substring_dedup.drop_repeats(table).collect()}
+    assert got == {0: texts[0], 1: "Quite another start of a text! "}
+
+
+def test_first_of_overlapping_repeats_stays(spark):
+    table = spark.createDataFrame([(1, "Never! " * 40), (2, "Never! " * 25)], "doc_id long, text string")
+    got = {r.doc.doc_id: r.kept for r in substring_dedup.drop_repeats(table).collect()}
+    assert got == {1: "Never! " * 10, 2: ""}
+
+
 def test_sentences_join_to_the_text():
     for text in [t or "" for t in _texts()]:
         assert "".join(substring_dedup.sentences(text)) == text
