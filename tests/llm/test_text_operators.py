@@ -242,6 +242,21 @@ def test_passages_of_short_sentences_stay_once(spark, passage):
     assert got == {0: texts[0], 1: "Quite another start of a text! "}
 
 
+def test_passages_inside_long_sentences_are_found_at_any_place(spark):
+    rng = np.random.default_rng(8)
+    table, want = [], {}
+    for i in range(0, 80, 2):
+        passage, *around = (["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(n)] for n in (50, 40, 40, i, 40))
+        before, after, other, last = around
+        table += [(i, " ".join(before + passage + after)), (i + 1, " ".join(other + passage + last))]
+        want[i], want[i + 1] = (before + passage + after, []), (other + last, passage)
+    got = substring_dedup.drop_repeats(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    for r in got:
+        stay, go = want[r.doc.doc_id]
+        kept = set(r.kept.split())
+        assert kept >= set(stay) and len(kept & set(go)) <= 30
+
+
 def test_first_of_overlapping_repeats_stays(spark):
     table = spark.createDataFrame([(1, "Never! " * 40), (2, "Never! " * 25)], "doc_id long, text string")
     got = {r.doc.doc_id: r.kept for r in substring_dedup.drop_repeats(table).collect()}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,34 @@ from transitscope.llm.common import saved, text_key, texts_of, whole_text
 MARKS = ".!?。！？"
 SENTENCE = re.compile(rf"[^{MARKS}\n]*[{MARKS}\n]+\s*|[^{MARKS}\n]+")
 #: Letters of scripts without spaces between words: Thai to Burmese, Khmer, kana and Han.
-UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
-WORDS = re.compile(r"(?:\s*\S+){1,30}\s*")
-LONG = 200  # characters from which a sentence is cut after every 30 words
+LETTERS = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED = re.compile(f"[{LETTERS}]")
+#: A word, or one letter of a script without spaces, with its end marks and the white space around it.
+WORD = re.compile(rf"\s*(?:(?:[{LETTERS}]|[^\s{MARKS}{LETTERS}]+)[{MARKS}]*|[{MARKS}]+)\s*")
+STEPS = (1, 2, 4, 8)  # joined one after another they make windows of 16 words
 
 
 def sentences(text: str) -> list[str]:
-    """The sentences of a text; joined they are the text. Overlong ones are cut into stretches of
-    30 words, so that text without end marks has sentences too."""
-    found = []
-    for sentence in SENTENCE.findall(text):
-        found += (WORDS.findall(sentence) or [sentence]) if len(sentence) > LONG else [sentence]
-    return found
+    """The sentences of a text, long ones in stretches of up to 16 words; joined they are the text.
+
+    A stretch ends behind the word with the smallest hash of any 16 words in a row. The words alone
+    decide, so copies of a passage are cut alike from its 16th word on to the 16th from its end,
+    whatever stands around them. A passage of 49 words thus always has two stretches in common.
+    """
+    words = WORD.findall(text)
+    if not words:
+        return [text] if text else []
+    ends = np.cumsum([len(word) for word in words])
+    whole = np.isin(ends, np.cumsum([len(sentence) for sentence in SENTENCE.findall(text)]))
+    # The hash above, the place below: of equal words the first counts. Ends of sentences come first.
+    hashes = np.array([xxhash.xxh32_intdigest(word.strip()) for word in words], np.int64) >> 2
+    least = (np.where(whole, 0, hashes + 1) << 32) + np.arange(len(words))
+    for step in STEPS:
+        least = np.minimum(least[:-step], least[step:])
+    whole[least & 0xFFFFFFFF] = True
+    whole[-1] = True
+    cuts = [0, *ends[whole].tolist()]
+    return [text[a:b] for a, b in pairwise(cuts)]
 
 
 def n_words(part: str) -> float:
@@ -85,7 +102,7 @@ def _hashed(run_sentences: int, least_words: int):
 
 def drop_repeats(docs: DataFrame, run_sentences: int = 2, least_words: int = 10) -> DataFrame:
     """Struct `doc` (the input's columns as they came), `kept` (the text without repeated passages)
-    and `n_removed` (sentences taken out).
+    and `n_removed` (sentences, or stretches of long ones, taken out).
 
     Null and empty texts stay empty. Texts shorter than a run never change. Rows that repeat both
     id and text count as one document and keep the same text. Sentences are compared without
