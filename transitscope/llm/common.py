@@ -22,6 +22,26 @@ def text_key(column: str = "text") -> Column:
     return F.xxhash64(whole_text(column))
 
 
+#: A word table holds this many words of at most so many characters: some 20 MB, 60 MB at worst.
+TABLE_WORDS, LONGEST_WORD = 1 << 17, 64
+
+
+class WordTable(dict):
+    """Answers for words met before. Long words are answered anew each time and a full table
+    starts over, so texts without spaces or with ever new words don't fill the memory."""
+
+    def answer(self, word: str):
+        raise NotImplementedError
+
+    def __missing__(self, word: str):
+        found = self.answer(word)
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= TABLE_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
 def words(text: str) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case, as UTF-8."""
     return text.encode("utf-8").lower().split()

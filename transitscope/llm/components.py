@@ -36,3 +36,14 @@ def connected(links: DataFrame) -> DataFrame:
             break
     tops = links.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
     return links.select("node", F.col("other").alias("component")).unionByName(tops)
+
+
+def smallest_reachable(codes: DataFrame, links: DataFrame) -> DataFrame:
+    """(code, component_id) for every row of `codes` (code, smallest): the smallest `smallest` that
+    links (node, other) between codes lead to, a code's own included."""
+    parts = saved(connected(links), "components")
+    joined = saved(codes.join(parts, codes["code"] == parts["node"]).select("code", "component", "smallest"), "joined")
+    smallest = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    named = saved(joined.join(smallest, "component").select("code", "component_id"), "named")
+    every = codes.join(named, "code", "left").select("code", F.coalesce("component_id", "smallest").alias("component_id"))
+    return saved(every, "code-components")

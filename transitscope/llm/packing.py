@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,17 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitscope.llm.common import texts_of, whole_text
+from transitscope.llm.common import WordTable, texts_of, whole_text
 
 #: How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space that does not start a new token: one before more white space or at the end.
 BOUND_SPACE = re.compile(r" (?!\S)")
-TABLE_WORDS = 1_000_000
 PIECES = "doc_id {id}, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
-class SpacedWords(dict):
+class SpacedWords(WordTable):
     """Word -> ids of the word with a space before it, as little-endian unsigned 32-bit integers.
 
     A space before a visible character always starts a new token, so texts without other
@@ -51,13 +51,10 @@ class SpacedWords(dict):
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= TABLE_WORDS:
-            self.clear()
-        self[word] = ids = self.ids(" " + word)
-        return ids
+    def answer(self, word: str) -> bytes:
+        return self.ids(" " + word)
 
     def encode(self, text: str) -> bytes:
         if BOUND_SPACE.search(text):
@@ -76,7 +73,7 @@ def shown_bytes() -> list[str]:
 
 @lru_cache(maxsize=1)
 def spaced_words(tokenizer_file: str) -> SpacedWords:
-    """One table per Python worker, kept from task to task."""
+    """One tokenizer per Python worker; tasks empty its table of words when they end."""
     return SpacedWords(tokenizer_file)
 
 
@@ -165,6 +162,7 @@ def pack_documents(
                 if held >= window_tokens:
                     yield from placed(window)
                     window, held = [], 0
+        table.clear()
         yield from placed(window)
 
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(pack, schema)

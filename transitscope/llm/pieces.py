@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,15 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitscope.llm.common import texts_of, whole_text
+from transitscope.llm.common import LONGEST_WORD, TABLE_WORDS, texts_of, whole_text
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-TABLE_WORDS = 1_000_000
 
 
-class WordTable(dict):
-    """Marked word -> its ids as little-endian unsigned 32-bit integers, segmented on first use."""
+class PieceTable(dict):
+    """Marked word -> its ids as unsigned 32-bit integers. It holds as many words as other word tables."""
 
     def __init__(self, processor):
         super().__init__()
@@ -36,27 +36,29 @@ class WordTable(dict):
         self.processor = processor
         self.mark = processor.piece_to_id(MARK)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= TABLE_WORDS:
-            self.clear()
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids. Words that the table lacks are segmented in one call, each once."""
+        split = [MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        new = list(set().union(*split).difference(self))
         # The library puts one marker in front of any text that is not empty.
-        ids = self.processor.encode(word[1:]) if len(word) > 1 else [self.mark]
-        self[word] = packed = np.array(ids, "<u4").tobytes()
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        marked = MARK + text.replace(" ", MARK)
-        return b"".join([self[word] for word in MARKED_WORD.findall(marked)])
+        found = self.processor.encode([word[1:] for word in new], num_threads=1)
+        for word, ids in zip(new, found, strict=True):
+            self[word] = array("I", ids or [self.mark]).tobytes()
+        encoded = [b"".join([self[word] for word in words]) for words in split]
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del self[word]
+        if len(self) > TABLE_WORDS:
+            self.clear()
+        return encoded
 
 
 @lru_cache(maxsize=1)
-def word_table(model_file: str) -> WordTable:
-    """One table per Python worker, kept from task to task."""
+def piece_table(model_file: str) -> PieceTable:
+    """One model per Python worker; tasks empty its table of words when they end."""
     import sentencepiece
 
-    return WordTable(sentencepiece.SentencePieceProcessor(model_file=model_file))
+    return PieceTable(sentencepiece.SentencePieceProcessor(model_file=model_file))
 
 
 def piece_ids(text: Column, model_file: str) -> Column:
@@ -66,15 +68,17 @@ def piece_ids(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("ids binary, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = word_table(model_file)
+        table = piece_table(model_file)
         processor = table.processor
         begin, end = (np.array([i], "<u4").tobytes() for i in (processor.bos_id(), processor.eos_id()))
         for batch in batches:
-            ids = [begin + table.encode(text) + end for text in texts_of(batch)]
+            parts = (texts_of(batch.slice(at, 64)) for at in range(0, len(batch), 64))
+            ids = [begin + text + end for part in parts for text in table.encode(part)]
             decoded = [processor.decode(np.frombuffer(x, "<u4").tolist()) for x in ids]
             yield pa.StructArray.from_arrays(
                 [pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"]
             )
+        table.clear()
 
     return encode(text)
 

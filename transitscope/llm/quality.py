@@ -18,12 +18,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitscope.llm.common import texts_of, whole_text
+from transitscope.llm.common import WordTable, texts_of, whole_text
 
 ROWS, WIDTH, NEAR = 1 << 14, 64, 2
 FIT_TASKS = 8
 LETTER, DIGITS, REPEATED = re.compile(r"[^\W\d_]"), re.compile(r"\d+"), re.compile(r"(.)\1+")
-TABLE_WORDS = 1_000_000
 SLICE = 100_000
 
 
@@ -44,18 +43,15 @@ def index_vectors() -> np.ndarray:
     return np.where(draw == 0, 1.0, np.where(draw == 1, -1.0, 0.0)).astype(np.float32)
 
 
-class Terms(dict):
+class Terms(WordTable):
     """Word -> its row in the vector tables times ROWS, plus its shape's row."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= TABLE_WORDS:
-            self.clear()
+    def answer(self, word: str) -> int:
         own, form = (xxhash.xxh64_intdigest(x.encode()) % ROWS for x in (word.lower(), "\0" + shape(word)))
-        self[word] = rows = own * ROWS + form
-        return rows
+        return own * ROWS + form
 
 
-TERMS = Terms()  # one for each Python worker, kept from task to task
+TERMS = Terms()  # one for each Python worker; tasks empty it when they end
 
 
 def terms_of(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +89,7 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         add_neighbours(total, index, pieces)
                         pieces, held = [gap], 0
     add_neighbours(total, index, pieces)
+    TERMS.clear()
     yield pa.RecordBatch.from_pydict({"table": pa.array([total.tobytes()], pa.binary())})
 
 
@@ -166,6 +163,7 @@ def feature_column(text: Column, vectors: np.ndarray) -> Column:
         index = index_vectors()
         for batch in batches:
             yield pa.array([pooled(t, index, vectors) for t in texts_of(batch)], pa.list_(pa.float32()))
+        TERMS.clear()
 
     return features(text)
 
@@ -204,6 +202,7 @@ def quality_score(text: Column, net: Network | None) -> Column:
         for batch in batches:
             x = np.array([pooled(t, index, net.vectors) for t in texts_of(batch)])
             yield pa.array(net.probability(x) if len(x) else [], pa.float64())
+        TERMS.clear()
 
     return score(text)
 

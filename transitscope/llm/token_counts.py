@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitscope.llm.common import texts_of, whole_text
-from transitscope.llm.pieces import MARK, MARKED_WORD, TABLE_WORDS
+from transitscope.llm.common import WordTable, texts_of, whole_text
+from transitscope.llm.pieces import MARK, MARKED_WORD
 
 #: What an unknown character scores below the vocabulary's lowest score.
 UNKNOWN_PENALTY = 10.0
 
 
-class CountTable(dict):
+class CountTable(WordTable):
     """Marked word -> (score, number of pieces) of its best segmentation.
 
     Ties follow the library's unigram encoder: positions are extended from left to right and a
@@ -57,16 +57,13 @@ class CountTable(dict):
         ]
         return sorted([*found, *steps], key=lambda match: (match[0], -match[1][0]))
 
-    def __missing__(self, word: str) -> tuple[float, int]:
-        if len(self) >= TABLE_WORDS:
-            self.clear()
+    def answer(self, word: str) -> tuple[float, int]:
         best, pieces = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
         for last, (length, score, n) in self.matches(word):
             start, end = last + 1 - length, last + 1
             if best[start] + score > best[end]:
                 best[end], pieces[end] = best[start] + score, pieces[start] + n
-        self[word] = found = best[-1], pieces[-1]
-        return found
+        return best[-1], pieces[-1]
 
 
 def unigram_scores(model_file: str) -> tuple[dict[str, float], bool]:
@@ -90,7 +87,7 @@ def unigram_scores(model_file: str) -> tuple[dict[str, float], bool]:
 
 @lru_cache(maxsize=1)
 def count_table(model_file: str) -> CountTable:
-    """One table per Python worker, kept from task to task."""
+    """One automaton per Python worker; tasks empty its table of words when they end."""
     return CountTable(*unigram_scores(model_file))
 
 
@@ -111,6 +108,7 @@ def count_pieces(text: Column, model_file: str) -> Column:
             yield pa.StructArray.from_arrays(
                 [pa.array(counts, pa.int64()), pa.array(scores, pa.float64())], ["n_tokens", "score"]
             )
+        table.clear()
 
     return count(text)
 
