@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 
 from transitscope.llm.common import saved, text_key, texts_of, whole_text, words
 from transitscope.llm.components import connected, smallest_reachable
+from transitscope.operators.spatial import broadcast_checked
 
 PERCENT = 85
 MOST_MATCHES = 8
 #: What comparing two sets costs, in rows of a shuffle.
 COMPARISON = 16
+#: How many documents a shingle meets by chance that no task found frequent.
+CHANCE = 0.1
 #: Frequent shingles kept by each task and by all together, for the order only.
 TASK_COUNTERS, COUNTERS = 1 << 16, 1 << 17
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
@@ -94,7 +97,7 @@ def prefix(found: np.ndarray, often: np.ndarray, times: np.ndarray) -> tuple[int
     order = np.argsort(count, kind="stable")
     matches = np.arange(1, min(MOST_MATCHES, len(found) - shortest + 1) + 1)
     lengths = shortest + matches - 1
-    meetings = np.cumsum(count[order[: lengths[-1]]])[lengths - 1]
+    meetings = np.cumsum(count[order[: lengths[-1]]])[lengths - 1] + CHANCE * lengths
     best = int(np.argmin(lengths + meetings * (1 + COMPARISON / matches)))
     return int(matches[best]), found[order[: lengths[best]]]
 
@@ -103,7 +106,7 @@ def prefixes(width: int, often: np.ndarray, times: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, matches, firsts = [], [], []
-            for text in texts_of(batch.column(1)):
+            for text in texts_of(batch.column(2)):
                 found = shingles(text, width)
                 need, first = prefix(found, often, times) if len(found) else (0, found)
                 sizes.append(len(found))
@@ -111,8 +114,8 @@ def prefixes(width: int, often: np.ndarray, times: np.ndarray):
                 firsts.append(first)
             offsets = pa.array(np.concatenate(([0], np.cumsum([len(f) for f in firsts]))), pa.int32())
             first = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *firsts]))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(matches, pa.int32()), first]
-            yield pa.RecordBatch.from_arrays(columns, names=["code", "size", "matches", "first"])
+            columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(matches, pa.int32()), first]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "code", "size", "matches", "first"])
 
     return run
 
@@ -126,13 +129,12 @@ def shingle_column(text: Column, width: int) -> Column:
 
 
 def alike(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The pairs (node, other) whose whole sets are alike."""
+    """The pairs (node, other) whose whole sets are alike. `texts` has one row (code, text) for each
+    text, or a few where whole rows repeat."""
     pairs = saved(pairs, "candidates")
-    codes = pairs.select(F.explode(F.array("node", "other")).alias("code")).distinct()
-    sets = saved(
-        texts.join(codes, "code", "left_semi").select("code", shingle_column(F.col("text"), width).alias("found")).dropDuplicates(["code"]),
-        "shingle-sets",
-    )
+    codes = saved(pairs.select(F.explode(F.array("node", "other")).alias("code")).distinct(), "candidate-texts")
+    sets = texts.join(broadcast_checked(codes), "code", "left_semi").select("code", shingle_column(F.col("text"), width).alias("found"))
+    sets = saved(sets.dropDuplicates(["code"]), "shingle-sets")
     both = F.size(F.array_intersect("a", "b"))
     return (
         pairs.join(sets.select(F.col("code").alias("node"), F.col("found").alias("a")), "node")
@@ -151,31 +153,34 @@ def similar_documents(docs: DataFrame, width: int = 4) -> DataFrame:
     that repeat id and text get equal results. Null ids never name a component unless it has no
     other. Other columns are ignored.
     """
-    rows = saved(docs.select("doc_id", text_key().alias("code")), "text-keys")
-    codes = saved(rows.groupBy("code").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")), "texts")
-    # Copies stay out: one row speaks for all with its text.
-    copies = codes.where("n > 1").select("code", F.col("smallest").alias("first"))
     texts = docs.select("doc_id", text_key().alias("code"), whole_text().alias("text"))
-    texts = texts.join(copies, (texts["code"] == copies["code"]) & (F.col("doc_id") != F.col("first")), "left_anti").drop("doc_id")
-
     often = texts.select("text").mapInArrow(frequent(width), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     often = often.orderBy(F.desc("n"), "shingle").limit(COUNTERS).toArrow().sort_by("shingle")
     often = often["shingle"].to_numpy(), often["n"].to_numpy()
-    sets = texts.select("code", "text").mapInArrow(prefixes(width, *often), "code long, size long, matches int, first array<long>")
-    sets = saved(sets.dropDuplicates(["code"]), "prefixes")
-
-    firsts = sets.select("code", F.explode("first").alias("shingle"))
-    shared = firsts.groupBy("shingle").count().where("count > 1")
-    shared = saved(firsts.join(saved(shared, "shared-shingles"), "shingle"), "shared-prefixes")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = texts.mapInArrow(prefixes(width, *often), f"doc_id {id_type}, code long, size long, matches int, first array<long>")
+    rows = saved(rows, "prefixes")
+    needs = F.max("matches").alias("matches"), F.max("size").alias("size")
+    codes = saved(rows.groupBy("code").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"), *needs), "texts")
+    # Of copies, one speaks for all with its text.
+    copies = codes.where("n > 1").select(F.col("code").alias("copied"), "smallest")
+    further = (F.col("code") == F.col("copied")) & (F.col("doc_id") != F.col("smallest"))
+    texts = texts.join(broadcast_checked(copies), further, "left_anti").select("code", "text")
+
+    firsts = rows.select("code", F.explode("first").alias("shingle"))
+    shared = firsts.groupBy("shingle").agg(F.count("*").alias("n"), F.min("code").alias("low"), F.max("code").alias("high"))
+    shared = saved(shared.where("low <> high").select("shingle", "n"), "shared-shingles")
+    shared = saved(firsts.join(broadcast_checked(shared), "shingle").distinct(), "shared-prefixes")
     # The document that meets most others is the likeliest centre of a group of copies.
-    meets = shared.groupBy("code").agg(F.sum("count").alias("meets"))
+    meets = shared.groupBy("code").agg(F.sum("n").alias("meets"))
     centre = F.max(F.struct("meets", "code"))["code"].alias("centre")
     centres = saved(shared.join(meets, "code").groupBy("shingle").agg(centre), "centres")
-    spokes = shared.join(centres, "shingle").where("code <> centre").select(F.col("code").alias("node"), F.col("centre").alias("other"))
-    found = saved(alike(spokes.distinct(), texts, width), "spokes")
+    spokes = shared.join(centres, "shingle").where("code <> centre").groupBy("code", "centre").count()
+    spokes = spokes.join(codes.select("code", "matches"), "code").where("count >= matches")
+    found = saved(alike(spokes.select(F.col("code").alias("node"), F.col("centre").alias("other")), texts, width), "spokes")
 
     groups = saved(connected(found), "first-groups").withColumnRenamed("node", "code")
-    member = shared.join(sets.select("code", "size", "matches"), "code").join(groups, "code", "left")
+    member = shared.join(codes.select("code", "size", "matches"), "code").join(groups, "code", "left")
     member = member.select("shingle", "code", "size", "matches", F.coalesce("component", "code").alias("group"))
     member = saved(member, "members")
     main = member.join(centres, ["shingle"]).where("code = centre").select("shingle", F.col("group").alias("main"))
@@ -191,7 +196,7 @@ def similar_documents(docs: DataFrame, width: int = 4) -> DataFrame:
     links = groups.select(F.col("code").alias("node"), F.col("component").alias("other")).unionByName(rest)
     named = smallest_reachable(codes.select("code", "smallest"), links)
     own = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(sets.select("code", "size"), "code").join(named, "code").select(
+    return rows.select("doc_id", "code", "size").join(named, "code").select(
         "doc_id", F.col("size").alias("n_shingles"), own.alias("component_id")
     )
 
