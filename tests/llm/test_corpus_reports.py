@@ -73,10 +73,11 @@ def test_no_similar_documents(docs):
 
 def test_prefixes_grow_where_shingles_are_frequent():
     found = np.arange(100)
-    few, first = shingle_join.prefix(found, found[95:], np.full(5, 1000))
+    few, rare, first = shingle_join.prefix(found, found[95:], np.full(5, 1000))
     assert len(first) == 15 + few and not set(range(95, 100)) & set(first.tolist())
-    many, first = shingle_join.prefix(found, found[10:], np.arange(90) ** 3)
-    assert len(first) == 15 + many and set(range(10)) <= set(first.tolist())
+    assert rare == len(first)
+    many, rare, first = shingle_join.prefix(found, found[10:], (1 + np.arange(90)) ** 3)
+    assert rare == 10 and len(first) == 15 + many and set(range(10)) <= set(first.tolist())
     assert shingle_join.prefix(found[:3], found[:0], found[:0])[0] <= 3
 
 

@@ -86,9 +86,10 @@ def least_shared(size: int) -> int:
     return -(-PERCENT * size // 100)
 
 
-def prefix(found: np.ndarray, often: np.ndarray, times: np.ndarray) -> tuple[int, np.ndarray]:
-    """The number of shingles that a partner must share, and the first shingles that it must share
-    them with. `often` are the frequent shingles in ascending order, `times` their counts."""
+def prefix(found: np.ndarray, often: np.ndarray, times: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """The number of shingles that a partner must share, the number of rare shingles and the first
+    shingles of a set, rare ones before frequent ones. `often` are the frequent shingles in ascending
+    order, `times` their counts."""
     shortest = len(found) - least_shared(len(found)) + 1
     count = np.zeros(len(found), np.int64)
     if len(often):
@@ -99,23 +100,25 @@ def prefix(found: np.ndarray, often: np.ndarray, times: np.ndarray) -> tuple[int
     lengths = shortest + matches - 1
     meetings = np.cumsum(count[order[: lengths[-1]]])[lengths - 1] + CHANCE * lengths
     best = int(np.argmin(lengths + meetings * (1 + COMPARISON / matches)))
-    return int(matches[best]), found[order[: lengths[best]]]
+    first = order[: lengths[best]]
+    return int(matches[best]), int((count[first] == 0).sum()), found[first]
 
 
 def prefixes(width: int, often: np.ndarray, times: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, matches, firsts = [], [], []
+            sizes, matches, rares, firsts = [], [], [], []
             for text in texts_of(batch.column(2)):
                 found = shingles(text, width)
-                need, first = prefix(found, often, times) if len(found) else (0, found)
+                need, rare, first = prefix(found, often, times) if len(found) else (0, 0, found)
                 sizes.append(len(found))
                 matches.append(need)
+                rares.append(rare)
                 firsts.append(first)
             offsets = pa.array(np.concatenate(([0], np.cumsum([len(f) for f in firsts]))), pa.int32())
             first = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *firsts]))
-            columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(matches, pa.int32()), first]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "code", "size", "matches", "first"])
+            columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(matches, pa.int32()), pa.array(rares, pa.int32()), first]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "code", "size", "matches", "rare", "first"])
 
     return run
 
@@ -128,6 +131,15 @@ def shingle_column(text: Column, width: int) -> Column:
     return sets(text)
 
 
+def may_link() -> Column:
+    """Whether the most that the documents `a` and `b` can share is enough for a link."""
+    most = F.least(
+        F.col("a.size") - F.when(F.col("b.deep"), F.col("a.lone")).otherwise(0),
+        F.col("b.size") - F.when(F.col("a.deep"), F.col("b.lone")).otherwise(0),
+    )
+    return 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
+
+
 def alike(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The pairs (node, other) whose whole sets are alike. `texts` has one row (code, text) for each
     text, or a few where whole rows repeat."""
@@ -158,42 +170,49 @@ def similar_documents(docs: DataFrame, width: int = 4) -> DataFrame:
     often = often.orderBy(F.desc("n"), "shingle").limit(COUNTERS).toArrow().sort_by("shingle")
     often = often["shingle"].to_numpy(), often["n"].to_numpy()
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = texts.mapInArrow(prefixes(width, *often), f"doc_id {id_type}, code long, size long, matches int, first array<long>")
+    rows = texts.mapInArrow(prefixes(width, *often), f"doc_id {id_type}, code long, size long, matches int, rare int, first array<long>")
     rows = saved(rows, "prefixes")
-    needs = F.max("matches").alias("matches"), F.max("size").alias("size")
+    needs = [F.max(c).alias(c) for c in ("size", "matches", "rare")] + [F.max(F.size("first")).alias("length")]
     codes = saved(rows.groupBy("code").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"), *needs), "texts")
     # Of copies, one speaks for all with its text.
     copies = codes.where("n > 1").select(F.col("code").alias("copied"), "smallest")
     further = (F.col("code") == F.col("copied")) & (F.col("doc_id") != F.col("smallest"))
     texts = texts.join(broadcast_checked(copies), further, "left_anti").select("code", "text")
 
-    firsts = rows.select("code", F.explode("first").alias("shingle"))
+    firsts = rows.select("code", "rare", F.posexplode("first").alias("at", "shingle"))
+    firsts = firsts.select("code", "shingle", (F.col("at") < F.col("rare")).alias("rare"))
     shared = firsts.groupBy("shingle").agg(F.count("*").alias("n"), F.min("code").alias("low"), F.max("code").alias("high"))
     shared = saved(shared.where("low <> high").select("shingle", "n"), "shared-shingles")
     shared = saved(firsts.join(broadcast_checked(shared), "shingle").distinct(), "shared-prefixes")
+    # A prefix that holds a frequent shingle holds all rare ones of its set. So such a set lacks the
+    # rare shingles that only one document's prefix has.
+    known = shared.groupBy("code").agg(F.sum("n").alias("meets"), F.count_if("rare").alias("shared_rare"))
+    known = known.join(codes, "code").select(
+        "code", "meets", "size", "matches",
+        (F.col("rare") < F.col("length")).alias("deep"), (F.col("rare") - F.col("shared_rare")).alias("lone"),
+    )
+    member = saved(shared.select("code", "shingle").join(saved(known, "prefix-facts"), "code"), "members")
     # The document that meets most others is the likeliest centre of a group of copies.
-    meets = shared.groupBy("code").agg(F.sum("n").alias("meets"))
-    centre = F.max(F.struct("meets", "code"))["code"].alias("centre")
-    centres = saved(shared.join(meets, "code").groupBy("shingle").agg(centre), "centres")
-    spokes = shared.join(centres, "shingle").where("code <> centre").groupBy("code", "centre").count()
-    spokes = spokes.join(codes.select("code", "matches"), "code").where("count >= matches")
-    found = saved(alike(spokes.select(F.col("code").alias("node"), F.col("centre").alias("other")), texts, width), "spokes")
-
-    groups = saved(connected(found), "first-groups").withColumnRenamed("node", "code")
-    member = shared.join(codes.select("code", "size", "matches"), "code").join(groups, "code", "left")
-    member = member.select("shingle", "code", "size", "matches", F.coalesce("component", "code").alias("group"))
-    member = saved(member, "members")
-    main = member.join(centres, ["shingle"]).where("code = centre").select("shingle", F.col("group").alias("main"))
+    facts = F.struct("meets", "code", "size", "matches", "deep", "lone")
+    centres = saved(member.groupBy("shingle").agg(F.max(facts).alias("b")), "centres")
+    spokes = member.join(centres, "shingle").select(facts.alias("a"), "b").where("a.code <> b.code").where(may_link())
+    spokes = spokes.groupBy(F.col("a.code").alias("node"), F.col("b.code").alias("other"))
+    spokes = spokes.agg(F.count("*").alias("n"), F.min("a.matches").alias("need")).where("n >= need").select("node", "other")
+    found = saved(alike(spokes, texts, width), "spokes")
+
+    groups = saved(connected(found), "first-groups")
+    member = member.join(groups, F.col("code") == F.col("node"), "left")
+    member = saved(member.select("shingle", facts.alias("a"), F.coalesce("component", "code").alias("group")), "grouped")
+    main = member.join(centres, "shingle").where("a.code = b.code").select("shingle", F.col("group").alias("main"))
     member = saved(member.join(main, "shingle"), "grouped-members")
-    a, b = member.where("group <> main").alias("a"), member.alias("b")
-    apart = (F.col("a.group") != F.col("b.group")) & ((F.col("b.group") == F.col("b.main")) | (F.col("a.code") < F.col("b.code")))
-    fits = 100 * F.least("a.size", "b.size") >= PERCENT * F.greatest("a.size", "b.size")
-    pair = F.least("a.code", "b.code").alias("node"), F.greatest("a.code", "b.code").alias("other")
-    met = a.join(b, F.col("a.shingle") == F.col("b.shingle")).where(apart & fits)
-    met = met.groupBy(*pair).agg(F.count("*").alias("n"), F.min(F.least("a.matches", "b.matches")).alias("need"))
-    rest = alike(met.where("n >= need").select("node", "other"), texts, width)
-
-    links = groups.select(F.col("code").alias("node"), F.col("component").alias("other")).unionByName(rest)
+    others = member.select("shingle", F.col("a").alias("b"), F.col("group").alias("to"))
+    apart = (F.col("group") != F.col("to")) & ((F.col("to") == F.col("main")) | (F.col("a.code") < F.col("b.code")))
+    met = member.where("group <> main").join(others, "shingle").where(apart & may_link())
+    met = met.groupBy(F.least("a.code", "b.code").alias("node"), F.greatest("a.code", "b.code").alias("other"))
+    met = met.agg(F.count("*").alias("n"), F.min(F.least("a.matches", "b.matches")).alias("need")).where("n >= need")
+    rest = alike(met.select("node", "other"), texts, width)
+
+    links = groups.select("node", F.col("component").alias("other")).unionByName(rest)
     named = smallest_reachable(codes.select("code", "smallest"), links)
     own = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.select("doc_id", "code", "size").join(named, "code").select(
