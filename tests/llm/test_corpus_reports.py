@@ -47,10 +47,11 @@ def lower(text):
     return re.sub("[A-Z]", lambda c: c[0].lower(), text or "")
 
 
-@pytest.mark.parametrize(("counters", "comparison"), [(1 << 16, 16), (8, 16), (1 << 16, 100_000)])
-def test_similar_documents(docs, monkeypatch, counters, comparison):
+@pytest.mark.parametrize(("counters", "comparison", "carried"), [(1 << 16, 16, 24), (8, 16, 3), (1 << 16, 100_000, 1)])
+def test_similar_documents(docs, monkeypatch, counters, comparison, carried):
     monkeypatch.setattr(shingle_join, "COUNTERS", counters)
     monkeypatch.setattr(shingle_join, "COMPARISON", comparison)
+    monkeypatch.setattr(shingle_join, "CARRIED", carried)
     rows = [(r.doc_id, re.findall(r"[^\x20\x09-\x0D]+", lower(r.text))) for r in docs.collect()]
     sets = [{tuple(w[i : i + 4]) for i in range(max(len(w) - 3, 1))} if w else set() for _, w in rows]
     group = list(range(len(rows)))
@@ -73,11 +74,10 @@ def test_no_similar_documents(docs):
 
 def test_prefixes_grow_where_shingles_are_frequent():
     found = np.arange(100)
-    few, rare, first = shingle_join.prefix(found, found[95:], np.full(5, 1000))
+    few, first = shingle_join.prefix(found, found[95:], np.full(5, 1000))
     assert len(first) == 15 + few and not set(range(95, 100)) & set(first.tolist())
-    assert rare == len(first)
-    many, rare, first = shingle_join.prefix(found, found[10:], (1 + np.arange(90)) ** 3)
-    assert rare == 10 and len(first) == 15 + many and set(range(10)) <= set(first.tolist())
+    many, first = shingle_join.prefix(found, found[10:], (1 + np.arange(90)) ** 3)
+    assert len(first) == 15 + many and set(range(10)) <= set(first.tolist())
     assert shingle_join.prefix(found[:3], found[:0], found[:0])[0] <= 3
 
 

@@ -31,6 +31,8 @@ MOST_MATCHES = 8
 COMPARISON = 16
 #: How many documents a shingle meets by chance that no task found frequent.
 CHANCE = 0.1
+#: How many of a prefix's shared shingles go along with each of them.
+CARRIED = 24
 #: Frequent shingles kept by each task and by all together, for the order only.
 TASK_COUNTERS, COUNTERS = 1 << 16, 1 << 17
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
@@ -86,10 +88,9 @@ def least_shared(size: int) -> int:
     return -(-PERCENT * size // 100)
 
 
-def prefix(found: np.ndarray, often: np.ndarray, times: np.ndarray) -> tuple[int, int, np.ndarray]:
-    """The number of shingles that a partner must share, the number of rare shingles and the first
-    shingles of a set, rare ones before frequent ones. `often` are the frequent shingles in ascending
-    order, `times` their counts."""
+def prefix(found: np.ndarray, often: np.ndarray, times: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of shingles that a partner must share, and the first shingles that it must share
+    them with. `often` are the frequent shingles in ascending order, `times` their counts."""
     shortest = len(found) - least_shared(len(found)) + 1
     count = np.zeros(len(found), np.int64)
     if len(often):
@@ -100,25 +101,23 @@ def prefix(found: np.ndarray, often: np.ndarray, times: np.ndarray) -> tuple[int
     lengths = shortest + matches - 1
     meetings = np.cumsum(count[order[: lengths[-1]]])[lengths - 1] + CHANCE * lengths
     best = int(np.argmin(lengths + meetings * (1 + COMPARISON / matches)))
-    first = order[: lengths[best]]
-    return int(matches[best]), int((count[first] == 0).sum()), found[first]
+    return int(matches[best]), found[order[: lengths[best]]]
 
 
 def prefixes(width: int, often: np.ndarray, times: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, matches, rares, firsts = [], [], [], []
+            sizes, matches, firsts = [], [], []
             for text in texts_of(batch.column(2)):
                 found = shingles(text, width)
-                need, rare, first = prefix(found, often, times) if len(found) else (0, 0, found)
+                need, first = prefix(found, often, times) if len(found) else (0, found)
                 sizes.append(len(found))
                 matches.append(need)
-                rares.append(rare)
                 firsts.append(first)
             offsets = pa.array(np.concatenate(([0], np.cumsum([len(f) for f in firsts]))), pa.int32())
             first = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *firsts]))
-            columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(matches, pa.int32()), pa.array(rares, pa.int32()), first]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "code", "size", "matches", "rare", "first"])
+            columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(matches, pa.int32()), first]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "code", "size", "matches", "first"])
 
     return run
 
@@ -132,12 +131,23 @@ def shingle_column(text: Column, width: int) -> Column:
 
 
 def may_link() -> Column:
-    """Whether the most that the documents `a` and `b` can share is enough for a link."""
-    most = F.least(
-        F.col("a.size") - F.when(F.col("b.deep"), F.col("a.lone")).otherwise(0),
-        F.col("b.size") - F.when(F.col("a.deep"), F.col("b.lone")).otherwise(0),
+    """Whether documents `a` and `b` can be alike, seen at a shingle of both; true at their first common
+    shingle at least. Behind it lies all that they share, and their next shingles tell how much is
+    missing before the rest begins."""
+
+    def enough(most: Column) -> Column:
+        return 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
+
+    common = F.array_intersect("a.next", "b.next")
+    here = F.size(common) == 0, F.get(common, F.lit(0)) == F.col("shingle")
+    rest = F.greatest(F.col("a.size") - F.col("a.upto"), F.col("b.size") - F.col("b.upto"))
+    matches = F.size(common) >= F.least("a.matches", "b.matches")
+    return (
+        enough(F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")))
+        & (here[0] | here[1])
+        & (matches | ~(F.col("a.whole") & F.col("b.whole")))
+        & enough(F.size(common) + rest)
     )
-    return 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
 
 
 def alike(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -170,34 +180,34 @@ def similar_documents(docs: DataFrame, width: int = 4) -> DataFrame:
     often = often.orderBy(F.desc("n"), "shingle").limit(COUNTERS).toArrow().sort_by("shingle")
     often = often["shingle"].to_numpy(), often["n"].to_numpy()
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = texts.mapInArrow(prefixes(width, *often), f"doc_id {id_type}, code long, size long, matches int, rare int, first array<long>")
+    rows = texts.mapInArrow(prefixes(width, *often), f"doc_id {id_type}, code long, size long, matches int, first array<long>")
     rows = saved(rows, "prefixes")
-    needs = [F.max(c).alias(c) for c in ("size", "matches", "rare")] + [F.max(F.size("first")).alias("length")]
+    needs = [F.max(c).alias(c) for c in ("size", "matches")] + [F.max(F.size("first")).alias("length")]
     codes = saved(rows.groupBy("code").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"), *needs), "texts")
     # Of copies, one speaks for all with its text.
     copies = codes.where("n > 1").select(F.col("code").alias("copied"), "smallest")
     further = (F.col("code") == F.col("copied")) & (F.col("doc_id") != F.col("smallest"))
     texts = texts.join(broadcast_checked(copies), further, "left_anti").select("code", "text")
 
-    firsts = rows.select("code", "rare", F.posexplode("first").alias("at", "shingle"))
-    firsts = firsts.select("code", "shingle", (F.col("at") < F.col("rare")).alias("rare"))
+    firsts = rows.select("code", F.posexplode("first").alias("at", "shingle"))
     shared = firsts.groupBy("shingle").agg(F.count("*").alias("n"), F.min("code").alias("low"), F.max("code").alias("high"))
     shared = saved(shared.where("low <> high").select("shingle", "n"), "shared-shingles")
     shared = saved(firsts.join(broadcast_checked(shared), "shingle").distinct(), "shared-prefixes")
-    # A prefix that holds a frequent shingle holds all rare ones of its set. So such a set lacks the
-    # rare shingles that only one document's prefix has.
-    known = shared.groupBy("code").agg(F.sum("n").alias("meets"), F.count_if("rare").alias("shared_rare"))
-    known = known.join(codes, "code").select(
-        "code", "meets", "size", "matches",
-        (F.col("rare") < F.col("length")).alias("deep"), (F.col("rare") - F.col("shared_rare")).alias("lone"),
+    # Each row also carries the first few shared shingles of its document, so that a pair comes up once.
+    order = F.array_sort(F.collect_list(F.struct("at", "shingle")))
+    known = shared.groupBy("code").agg(F.sum("n").alias("meets"), F.count("*").alias("n"), order.alias("order"))
+    next_ones = F.slice("order", 1, CARRIED)
+    whole = F.col("n") <= CARRIED
+    known = known.join(codes.drop("n"), "code").select(
+        "code", "meets", "size", "matches", whole.alias("whole"), next_ones["shingle"].alias("next"),
+        F.when(whole, F.col("length")).otherwise(F.element_at(next_ones, -1)["at"] + 1).alias("upto"),
     )
-    member = saved(shared.select("code", "shingle").join(saved(known, "prefix-facts"), "code"), "members")
+    member = saved(shared.select("code", "shingle", "at").join(saved(known, "prefix-facts"), "code"), "members")
     # The document that meets most others is the likeliest centre of a group of copies.
-    facts = F.struct("meets", "code", "size", "matches", "deep", "lone")
+    facts = F.struct("meets", "code", "size", "matches", "at", "upto", "whole", "next")
     centres = saved(member.groupBy("shingle").agg(F.max(facts).alias("b")), "centres")
-    spokes = member.join(centres, "shingle").select(facts.alias("a"), "b").where("a.code <> b.code").where(may_link())
-    spokes = spokes.groupBy(F.col("a.code").alias("node"), F.col("b.code").alias("other"))
-    spokes = spokes.agg(F.count("*").alias("n"), F.min("a.matches").alias("need")).where("n >= need").select("node", "other")
+    spokes = member.select("shingle", facts.alias("a")).join(centres, "shingle").where("a.code <> b.code").where(may_link())
+    spokes = spokes.select(F.col("a.code").alias("node"), F.col("b.code").alias("other")).distinct()
     found = saved(alike(spokes, texts, width), "spokes")
 
     groups = saved(connected(found), "first-groups")
@@ -208,9 +218,8 @@ def similar_documents(docs: DataFrame, width: int = 4) -> DataFrame:
     others = member.select("shingle", F.col("a").alias("b"), F.col("group").alias("to"))
     apart = (F.col("group") != F.col("to")) & ((F.col("to") == F.col("main")) | (F.col("a.code") < F.col("b.code")))
     met = member.where("group <> main").join(others, "shingle").where(apart & may_link())
-    met = met.groupBy(F.least("a.code", "b.code").alias("node"), F.greatest("a.code", "b.code").alias("other"))
-    met = met.agg(F.count("*").alias("n"), F.min(F.least("a.matches", "b.matches")).alias("need")).where("n >= need")
-    rest = alike(met.select("node", "other"), texts, width)
+    met = met.select(F.least("a.code", "b.code").alias("node"), F.greatest("a.code", "b.code").alias("other"))
+    rest = alike(met.distinct(), texts, width)
 
     links = groups.select("node", F.col("component").alias("other")).unionByName(rest)
     named = smallest_reachable(codes.select("code", "smallest"), links)
