@@ -12,6 +12,7 @@ from transitscope import storage
 from transitscope.config import CITY_BOX, PRESETS, SAVED_TABLE_K, SAVED_TABLE_MAX_ITER
 from transitscope.operators import assign as A
 from transitscope.operators import cluster as C
+from transitscope.operators import coverage as V
 from transitscope.operators import demand as D
 from transitscope.operators import layers as L
 from transitscope.operators import stations as S
@@ -487,3 +488,38 @@ def choose_hotspot_count(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = storage.saved(T.point_weights(Inputs(spark, data_dir).points()), "point-weights")
     few, some, many = (C.hotspot_choice(weights, k) for k in (5, 20, 25))
     return few.union(some).union(many)
+
+
+def route_assignment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each site's route changes with the cap on nearby trips: how many trips settle the choice."""
+    inp = _cab(spark, data_dir)
+    sites, stations = inp.sites(), inp.stations()
+    cands = A.candidate_routes(A.nearest_station(sites, stations), stations)
+    near = storage.saved(A.near_trips(inp.od(), sites), "nearby-trips")
+    return A.route_assignment_stability(sites, near, cands, stations)
+
+
+def plan_new_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 20 new stops, each where it reaches the most demand that no station or earlier choice reaches."""
+    inp = Inputs(spark, data_dir)
+    points = storage.saved(inp.points().select("lat", "lon"), "points")
+    return V.plan_new_stops(V.open_demand(points, inp.stations()), L.density(points))
+
+
+def published_files_to_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole application on published files (see formats.land_published_files): demand hotspots,
+    started from the proposed sites, each with the subway route that serves it best.
+
+    Trips, rejected lines, points, cab trips, stations, hotspots and assignments are written as tables.
+    """
+    data_dir = FM.land_published_files(spark, folder)
+    inp = Inputs(spark, data_dir)
+    trips = inp.written_trips()
+    points = storage.saved(T.build_points(trips, CITY_BOX), "points")
+    od = storage.saved(T.build_od(trips, CITY_BOX), "od")
+    stations = storage.saved(inp.stations(), "stations")
+    hotspots = storage.saved(C.lloyd_rounds(points, C.sites_in_box(inp.sites()), rounds=10), "hotspots")
+    sites = hotspots.select(F.col("cluster_id").alias("site_id"), "lat", "lon")
+    routes = storage.saved(A.assign_routes(sites, od, stations), "assignments")
+    routes = routes.select(F.col("site_id").alias("cluster_id"), "route", "votes")
+    return hotspots.join(routes, "cluster_id").select("cluster_id", "lat", "lon", "n", "route", "votes")

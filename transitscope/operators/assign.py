@@ -18,9 +18,12 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitscope import storage
 from transitscope.config import CAP, RADIUS_KM
 from transitscope.functions.geo import haversine_km
 from transitscope.operators.spatial import (
@@ -202,6 +205,88 @@ def assign_routes(
     return winning_routes(sites, votes)
 
 
+# --- How many trips settle the choice ----------------------------------------------------
+
+#: Caps, and lines of a file, that one task handles.
+CAP_BLOCK, LINE_BLOCK = 1 << 16, 1 << 20
+
+
+def ranked_trips(near: DataFrame) -> DataFrame:
+    """Nearby trips with their place `rank` (from 1) per site and side in (file_name, line_no) order.
+
+    Trips are numbered inside stretches of a file; the counts of earlier stretches come on top, so
+    that a busy site never lies in one task.
+    """
+    near = near.withColumn("_part", F.floor(F.col("line_no") / LINE_BLOCK))
+    part = ["site_id", "side", "file_name", "_part"]
+    before = Window.partitionBy("site_id", "side").orderBy("file_name", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = near.groupBy(*part).count().select(*part, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*part).orderBy("line_no"))
+    return near.withColumn("_place", place).join(sizes, part).select(*near.columns, (F.col("_place") + F.col("_before")).alias("rank"))
+
+
+def _leaders(events: pd.DataFrame) -> pd.DataFrame:
+    """Leading route after each change of a site's votes, where it is another one than before."""
+    caps, cap = np.unique(events["cap"], return_inverse=True)
+    routes, route = np.unique(events["route"], return_inverse=True)
+    votes = np.zeros((len(caps), len(routes)), np.int64)
+    np.add.at(votes, (cap, route), events["votes"])
+    votes = votes.cumsum(axis=0)
+    best = votes.argmax(axis=1)  # of equal counts the first, which is the smaller name
+    new = np.concatenate(([True], best[1:] != best[:-1]))
+    rows = {"site_id": events["site_id"].iloc[0], "from_cap": caps, "route": routes[best], "votes": votes[range(len(caps)), best]}
+    return pd.DataFrame(rows)[new]
+
+
+def route_assignment_stability(
+    sites: DataFrame, near: DataFrame, cands: DataFrame, stations: DataFrame, least_cap: int = 10
+) -> DataFrame:
+    """The winning route of each site for every cap on nearby trips from `least_cap` up, as runs of
+    caps with one winner (site_id, from_cap, to_cap, route, votes at from_cap).
+
+    Every distinct trip votes from the cap that first admits it and may change its vote where its
+    other side comes in. Running counts of these changes give the winner for all caps in one pass.
+    """
+    rank = {side: F.min(F.when(F.col("side") == side, F.col("rank"))) for side in ("start", "end")}
+    trips = ranked_trips(near).groupBy("site_id", *COORDS).agg(rank["start"].alias("s"), rank["end"].alias("e"))
+    trips = trips.join(broadcast_checked(site_stop_arrays(cands, stations)), "site_id")
+    trips = trips.select(
+        "site_id", "s", "e",
+        F.when(F.col("s").isNotNull(), _closest_route(F.col("end_lat"), F.col("end_lon"))).alias("by_s"),
+        F.when(F.col("e").isNotNull(), _closest_route(F.col("start_lat"), F.col("start_lon"))).alias("by_e"),
+    )
+    first = F.when(F.col("e").isNull() | (F.col("s") < F.col("e")), F.col("by_s")).when(
+        F.col("s").isNull() | (F.col("e") < F.col("s")), F.col("by_e")
+    ).otherwise(F.least("by_s", "by_e"))
+    later = F.least("by_s", "by_e")
+
+    def event(cap: Column, route: Column, votes: int) -> Column:
+        return F.struct(F.greatest(cap, F.lit(least_cap)).cast("long").alias("cap"), route["route"].alias("route"), F.lit(votes).alias("votes"))
+
+    both = F.greatest("s", "e")
+    changes = F.array(event(F.least("s", "e"), first, 1), event(both, first, -1), event(both, later, 1))
+    events = trips.select("site_id", F.inline(changes)).where("route IS NOT NULL").groupBy("site_id", "cap", "route")
+    events = events.agg(F.sum("votes").alias("votes")).where("votes <> 0")
+    events = storage.saved(events.withColumn("block", F.floor(F.col("cap") / CAP_BLOCK)), "vote-changes")
+
+    # Each block of caps starts from the votes of all earlier ones.
+    sums = events.groupBy("site_id", "route", "block").agg(F.sum("votes").alias("votes"))
+    grid = sums.select("site_id", "block").distinct().join(sums.select("site_id", "route").distinct(), "site_id")
+    earlier = Window.partitionBy("site_id", "route").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    start = grid.join(sums, ["site_id", "block", "route"], "left").withColumn("votes", F.sum("votes").over(earlier))
+    start = start.where("votes <> 0").select("site_id", (F.col("block") * CAP_BLOCK).alias("cap"), "route", "votes", "block")
+    leaders = events.unionByName(start).groupBy("site_id", "block").applyInPandas(
+        _leaders, "site_id int, from_cap bigint, route string, votes bigint"
+    )
+    site = Window.partitionBy("site_id").orderBy("from_cap")
+    runs = leaders.withColumn("_before", F.lag("route").over(site)).where(~F.col("route").eqNullSafe(F.col("_before")))
+    runs = runs.withColumn("to_cap", F.lead("from_cap").over(site) - 1)
+    return sites.select("site_id").join(runs, "site_id", "left").select(
+        "site_id", F.coalesce("from_cap", F.lit(least_cap)).cast("long").alias("from_cap"), "to_cap", "route",
+        F.coalesce("votes", F.lit(0)).cast("long").alias("votes"),
+    )
+
+
 # --- Demand around sites and stations ---------------------------------------------------
 
 

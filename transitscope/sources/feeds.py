@@ -73,6 +73,11 @@ def _feed_text(layout: FeedLayout, line: Column) -> Column:
     return clean_bike_line(line) if layout.header_case == "clean" else line
 
 
+def header_text(feed: str, line: Column) -> Column:
+    """A feed's header line as the feed's other lines are compared with it."""
+    return _feed_text(FEEDS[feed], line)
+
+
 def discover_header(lines: DataFrame, feed: str | None = None) -> str | None:
     """Line 1 of the first file in file_name order (cleaned for the bike feed).
 

@@ -61,6 +61,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_in_store(spark: SparkSession, path: str) -> str:
+    """The absolute path of a file or folder without its scheme and host."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toUri().getPath())
+
+
+def has_file(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder tree holds a file whose name matches the pattern; none is read."""
+    if not exists(spark, folder):
+        return False
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+    return not files.load(folder).select("path").isEmpty()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, p = _fs(spark, folder)
