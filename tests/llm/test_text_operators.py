@@ -172,7 +172,10 @@ def test_packing_keeps_every_token_in_its_place(docs, nothing):
 
     file = f"{TOKENIZERS}/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
+    marked = [" a <|endoftext|>  b<|endoftext|><|endoftext|> \n", "<|endoftext|>", "<|endoftext| >"]
+    assert [packing.spaced_words(file).encode_marked(t) for t in marked] == [
+        np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in marked
+    ]
     want = Counter((i, *tokenizer.encode(t, add_special_tokens=False).ids, 2) for i, t in _rows(docs))
     got = packing.pack_documents(docs.coalesce(1), file, capacity=256, most_open=8).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
@@ -347,3 +350,16 @@ def test_quality_without_labels(docs, nothing):
     labels = docs.select("doc_id", F.lit(1).alias("quality"))
     assert quality.learned(docs, labels) is None
     assert docs.select(quality.quality_score(F.col("text"), None).alias("s")).where("s < 1").count() == 0
+
+
+def test_word_tables_stay_small():
+    """Made-up text without spaces, and ever new words."""
+    table = packing.spaced_words(f"{TOKENIZERS}/byte_bpe_50k.json")
+    table.clear()
+    table.encode(" ".join("語" * 2000 + str(i) for i in range(50)))
+    assert len(table) == 0
+    encoder = pieces.piece_table(f"{TOKENIZERS}/piece_bpe_32k.model")
+    for at in range(0, 300_000, 50_000):
+        encoder.encode([" ".join(map(str, range(at, at + 50_000))) + " " + "語" * 2000])
+        assert len(encoder) <= pieces.TABLE_WORDS and max(map(len, encoder), default=0) <= pieces.LONGEST_WORD
+    encoder.clear()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from transitscope import storage
 from transitscope.llm.common import saved, text_key, whole_text
+from transitscope.operators.spatial import broadcast_checked
 
 SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -124,18 +125,20 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4
         "line-keys",
     )
     runs = LineRuns(docs.sparkSession, min_documents)
-    for i in range(batches):
-        batch = keys.where(F.pmod("text_key", F.lit(batches)) == i)
-        distinct = batch.select(F.explode(F.array_distinct("keys")).alias("key"))
-        runs.add(distinct.where("key IS NOT NULL").select("key.*"))
-    common = runs.common()
-    runs.close()
+    try:
+        for i in range(batches):
+            batch = keys.where(F.pmod("text_key", F.lit(batches)) == i)
+            distinct = batch.select(F.explode(F.array_distinct("keys")).alias("key"))
+            runs.add(distinct.where("key IS NOT NULL").select("key.*"))
+        common = runs.common()
+    finally:
+        runs.close()
 
     lines = keys.select("doc_id", "text_key", F.posexplode("keys").alias("at", "key"))
     hits = (
         lines.where("key IS NOT NULL")
         .select(F.col("doc_id").alias("id"), F.col("text_key").alias("hit_key"), "at", "key.*")
-        .join(common, KEY, "left_semi")
+        .join(broadcast_checked(common), KEY, "left_semi")  # a very common line stays where its documents are
         .groupBy("id", "hit_key")
         .agg(F.sort_array(F.collect_set("at")).alias("hits"))
     )

@@ -42,12 +42,15 @@ class SpacedWords(WordTable):
 
         super().__init__()
         with open(tokenizer_file, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            file = json.load(f)
+        vocabulary = file["model"]["vocab"]
+        self.special = {token["content"]: array("I", [token["id"]]).tobytes() for token in file["added_tokens"]}
         byte_of = {shown: byte for byte, shown in enumerate(shown_bytes())}
         ranks = {
             bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)
         }
-        ranks.pop(b"<|endoftext|>", None)
+        for token in self.special:
+            ranks.pop(token.encode(), None)
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> bytes:
@@ -56,7 +59,15 @@ class SpacedWords(WordTable):
     def answer(self, word: str) -> bytes:
         return self.ids(" " + word)
 
+    def encode_marked(self, text: str) -> bytes:
+        """Ids of a text in which special tokens stand for themselves."""
+        if not any(token in text for token in self.special):
+            return self.encode(text)
+        parts = re.split(f"({'|'.join(map(re.escape, self.special))})", text)
+        return b"".join([self.special.get(part) or self.encode(part) for part in parts])
+
     def encode(self, text: str) -> bytes:
+        """Ids of a text in which special tokens are plain text."""
         if BOUND_SPACE.search(text):
             return self.ids(text)
         first, *rest = text.split(" ")
@@ -130,7 +141,7 @@ def pack_documents(
     """One row per piece: doc_id, piece, start, length, ids, sequence_id, offset.
 
     Every row of `docs` is a document, repeated rows too; null and empty texts are the end id
-    alone. Documents longer than `capacity` are cut, others stay whole. A task takes its
+    alone. The vocabulary's special tokens are recognised in texts. Documents longer than `capacity` are cut, others stay whole. A task takes its
     documents in windows of about `window_tokens` and places the longest pieces of a window
     first. `ids` holds little-endian unsigned 32-bit integers. Other columns are ignored.
     """
@@ -155,7 +166,7 @@ def pack_documents(
             id_type = batch.column(0).type
             doc_ids, texts = batch.column(0).to_pylist(), texts_of(batch.column(1))
             for doc_id, text in zip(doc_ids, texts, strict=True):
-                ids = table.encode(text) + end
+                ids = table.encode_marked(text) + end
                 for piece, (start, size) in enumerate(cut(len(ids) // 4, capacity)):
                     window.append((doc_id, piece, start, size, ids[4 * start : 4 * (start + size)]))
                 held += len(ids) // 4

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitscope.llm.common import WordTable, texts_of, whole_text
+from transitscope.llm.common import WordTable, saved, texts_of, whole_text
 
 ROWS, WIDTH, NEAR = 1 << 14, 64, 2
 FIT_TASKS = 8
@@ -215,7 +215,8 @@ def learned(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Netw
     """
     usable = labels.select("doc_id", F.col("quality").alias("label")).where("label IN (0, 1)").where(~held_out())
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return fit(saved(sample, "labelled-sample"))
 
 
 def held_out() -> Column:
