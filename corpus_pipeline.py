@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns a table; `run` writes each one's result to
 shared storage and reads it again for the next, so that a finished stage is never recomputed.
-All stages but the last keep the columns of `documents`.
+All stages but the last keep the columns of `documents`, whatever others there are. Null texts count as
+empty, and stages that change texts return them as empty. Rows that repeat id and text are one document
+to the stages that compare documents: they stay or go together. Empty tables pass through.
 """
 
 from __future__ import annotations
