@@ -31,8 +31,6 @@ MOST_MATCHES = 8
 COMPARISON = 16
 #: How many documents a shingle meets by chance that no task found frequent.
 CHANCE = 0.1
-#: How many of a prefix's shared shingles go along with each of them.
-CARRIED = 24
 #: Frequent shingles kept by each task and by all together, for the order only.
 TASK_COUNTERS, COUNTERS = 1 << 16, 1 << 17
 MIX = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
@@ -130,24 +128,31 @@ def shingle_column(text: Column, width: int) -> Column:
     return sets(text)
 
 
+def marks(half: int) -> Column:
+    """64 of 128 bits, one of which each shared shingle sets."""
+    bit = F.expr("shiftleft(1L, cast(pmod(shingle, 64) AS int))")
+    return F.bit_or(F.when(F.pmod(F.shiftright("shingle", 6), F.lit(2)) == half, bit).otherwise(0)).alias(f"marks{half}")
+
+
 def may_link() -> Column:
-    """Whether documents `a` and `b` can be alike, seen at a shingle of both; true at their first common
-    shingle at least. Behind it lies all that they share, and their next shingles tell how much is
-    missing before the rest begins."""
+    """Whether the prefixes of documents `a` and `b` can have enough shingles in common. Each mark of one
+    that the other lacks is a shingle that they don't share; behind the prefixes all may be shared."""
 
-    def enough(most: Column) -> Column:
-        return 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
+    def lacking(x: str, y: str) -> Column:
+        return sum(F.bit_count(F.col(f"{x}.marks{i}").bitwiseAND(F.bitwise_not(f"{y}.marks{i}"))) for i in (0, 1))
 
-    common = F.array_intersect("a.next", "b.next")
-    here = F.size(common) == 0, F.get(common, F.lit(0)) == F.col("shingle")
-    rest = F.greatest(F.col("a.size") - F.col("a.upto"), F.col("b.size") - F.col("b.upto"))
-    matches = F.size(common) >= F.least("a.matches", "b.matches")
-    return (
-        enough(F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")))
-        & (here[0] | here[1])
-        & (matches | ~(F.col("a.whole") & F.col("b.whole")))
-        & enough(F.size(common) + rest)
-    )
+    common = F.least(F.col("a.n") - lacking("a", "b"), F.col("b.n") - lacking("b", "a"))
+    most = common + F.greatest(F.col("a.size") - F.col("a.length"), F.col("b.size") - F.col("b.length"))
+    enough = 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
+    return (common >= F.least("a.matches", "b.matches")) & enough
+
+
+def met(pairs: DataFrame) -> DataFrame:
+    """Pairs (node, other) that share as many prefix shingles as one of them asks for, from one row
+    (a, b) for each shingle that they share."""
+    found = pairs.groupBy(F.least("a.code", "b.code").alias("node"), F.greatest("a.code", "b.code").alias("other"))
+    found = found.agg(F.count("*").alias("n"), F.min(F.least("a.matches", "b.matches")).alias("need"))
+    return found.where("n >= need").select("node", "other")
 
 
 def alike(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -189,37 +194,28 @@ def similar_documents(docs: DataFrame, width: int = 4) -> DataFrame:
     further = (F.col("code") == F.col("copied")) & (F.col("doc_id") != F.col("smallest"))
     texts = texts.join(broadcast_checked(copies), further, "left_anti").select("code", "text")
 
-    firsts = rows.select("code", F.posexplode("first").alias("at", "shingle"))
+    firsts = rows.select("code", F.explode("first").alias("shingle"))
     shared = firsts.groupBy("shingle").agg(F.count("*").alias("n"), F.min("code").alias("low"), F.max("code").alias("high"))
     shared = saved(shared.where("low <> high").select("shingle", "n"), "shared-shingles")
     shared = saved(firsts.join(broadcast_checked(shared), "shingle").distinct(), "shared-prefixes")
-    # Each row also carries the first few shared shingles of its document, so that a pair comes up once.
-    order = F.array_sort(F.collect_list(F.struct("at", "shingle")))
-    known = shared.groupBy("code").agg(F.sum("n").alias("meets"), F.count("*").alias("n"), order.alias("order"))
-    next_ones = F.slice("order", 1, CARRIED)
-    whole = F.col("n") <= CARRIED
-    known = known.join(codes.drop("n"), "code").select(
-        "code", "meets", "size", "matches", whole.alias("whole"), next_ones["shingle"].alias("next"),
-        F.when(whole, F.col("length")).otherwise(F.element_at(next_ones, -1)["at"] + 1).alias("upto"),
-    )
-    member = saved(shared.select("code", "shingle", "at").join(saved(known, "prefix-facts"), "code"), "members")
+    known = shared.groupBy("code").agg(F.sum("n").alias("meets"), F.count("*").alias("n"), marks(0), marks(1))
+    known = saved(known.join(codes.drop("n", "smallest"), "code"), "prefix-facts")
+    facts = F.struct("meets", *[c for c in known.columns if c != "meets"])
     # The document that meets most others is the likeliest centre of a group of copies.
-    facts = F.struct("meets", "code", "size", "matches", "at", "upto", "whole", "next")
-    centres = saved(member.groupBy("shingle").agg(F.max(facts).alias("b")), "centres")
-    spokes = member.select("shingle", facts.alias("a")).join(centres, "shingle").where("a.code <> b.code").where(may_link())
-    spokes = spokes.select(F.col("a.code").alias("node"), F.col("b.code").alias("other")).distinct()
-    found = saved(alike(spokes, texts, width), "spokes")
+    member = shared.select("shingle", "code").join(known, "code").select("shingle", facts.alias("a"))
+    centres = saved(member.groupBy("shingle").agg(F.max("a").alias("b")), "centres")
+    spokes = member.join(centres, "shingle").where("a.code <> b.code").where(may_link())
+    found = saved(alike(met(spokes), texts, width), "spokes")
 
     groups = saved(connected(found), "first-groups")
-    member = member.join(groups, F.col("code") == F.col("node"), "left")
-    member = saved(member.select("shingle", facts.alias("a"), F.coalesce("component", "code").alias("group")), "grouped")
-    main = member.join(centres, "shingle").where("a.code = b.code").select("shingle", F.col("group").alias("main"))
-    member = saved(member.join(main, "shingle"), "grouped-members")
+    group = known.join(groups, F.col("code") == F.col("node"), "left").select(
+        "code", facts.alias("a"), F.coalesce("component", "code").alias("group")
+    )
+    main = centres.select("shingle", F.col("b.code").alias("code")).join(group, "code").select("shingle", F.col("group").alias("main"))
+    member = saved(shared.select("shingle", "code").join(group, "code").drop("code").join(main, "shingle"), "members")
     others = member.select("shingle", F.col("a").alias("b"), F.col("group").alias("to"))
     apart = (F.col("group") != F.col("to")) & ((F.col("to") == F.col("main")) | (F.col("a.code") < F.col("b.code")))
-    met = member.where("group <> main").join(others, "shingle").where(apart & may_link())
-    met = met.select(F.least("a.code", "b.code").alias("node"), F.greatest("a.code", "b.code").alias("other"))
-    rest = alike(met.distinct(), texts, width)
+    rest = alike(met(member.where("group <> main").join(others, "shingle").where(apart & may_link())), texts, width)
 
     links = groups.select("node", F.col("component").alias("other")).unionByName(rest)
     named = smallest_reachable(codes.select("code", "smallest"), links)
