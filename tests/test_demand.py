@@ -55,6 +55,18 @@ def test_site_hourly_demand(spark, parsed):
     ]
 
 
+def test_hail_beyond_cabs(spark):
+    cabs = [("2014-04-01 10:00:00", NEAR), ("2014-05-01 10:00:00", ("40.76", "-73.99")), ("2014-04-02 10:00:00", FAR), ("soon", ("40.8", "-73.99"))]
+    hails = ["4/1/2014 0:11:00", "5/3/2014 0:11:00", "5/3/2014 0:11:00", "6/1/2014 0:11:00", "never"]
+    greens = ["header", *[green(time, time, start=place, end=("40.751", "-73.99")) for time, place in cabs]]
+    ubers = ["Date,Lat,Lon,Base", *[uber(time) for time in hails], uber("4/1/2014 0:11:00", FAR)]
+    parsed = feeds.parse_feeds({name: lines_df(spark, [(name, i, t) for i, t in enumerate(rows, 1)]) for name, rows in (("green", greens), ("uber", ubers))})
+    rows = demand.hail_beyond_cabs(demand.timed_trips(parsed)).collect()
+    step = 6371 * 3.141592653589793 / 18000
+    want = {2: ("2014-04", 0.0), 3: ("2014-05", step), 4: ("2014-05", step), 5: ("2014-06", None), 6: ("unknown", None)}
+    assert {r["line_no"]: (r["month"], r["km"] and pytest.approx(r["km"])) for r in rows} == want
+
+
 def test_strict_files(parsed):
     rows = parsed["green"].unionByName(parsed["uber"])
     assert sorted(map(tuple, trips.strict_files(rows).collect())) == [

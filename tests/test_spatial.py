@@ -5,7 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from transitscope.operators.spatial import nearest, radius_candidates, radius_join
+from transitscope.operators import closest
+from transitscope.operators.closest import nearest_of_many
+from transitscope.operators.spatial import TargetStats, nearest, radius_candidates, radius_join
 
 
 def _hav(a, b, c, d):
@@ -58,8 +60,6 @@ def test_nearest_equals_brute_force_with_ties(spark):
 
 
 def test_radius_join_without_broadcast_equals_brute_force(spark):
-    from transitscope.operators.spatial import TargetStats
-
     pts, tg = _points(300, 5), _targets(6)
     p = spark.createDataFrame(pts, "pid int, lat double, lon double")
     t = spark.createDataFrame(tg, "tid int, t_lat double, t_lon double")
@@ -68,3 +68,33 @@ def test_radius_join_without_broadcast_equals_brute_force(spark):
     got = {(r["pid"], r["tid"]) for r in radius_join(p, t, 1.5, stats=stats).collect()}
     want = {(i, j) for i, a, b in pts for j, c, d in tg if not math.isnan(a) and _hav(a, b, c, d) < 1.5}
     assert got == want
+
+
+def test_nearest_among_many_targets_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(closest, "PLACES_PER_CELL", 2)
+    pts = [*_points(300, 7), (900, None, -73.9), (901, -89.9, 10.0), (902, 40.75, -73.95), (902, 40.75, -73.95)]
+    tg = [*_targets(8), (43, 40.75, -73.95), (44, None, 1.0), (45, float("nan"), 1.0)]
+    tg += [(100 + i, 40.75 + i % 9 * 1e-3, -73.9 + i // 9 * 1e-3) for i in range(81)]
+    p = spark.createDataFrame(pts, "pid int, lat double, lon double")
+    t = spark.createDataFrame(tg, "tid int, t_lat double, t_lon double")
+    stats = TargetStats(len(tg), 41.0, broadcast=False)
+    found = nearest(p, t, key_cols=["pid"], tie_cols=["tid"], out_col="n", stats=stats).collect()
+    assert sorted(r["pid"] for r in found) == sorted(i for i, *_ in pts)
+    got = {r["pid"]: r["n"] for r in found}
+    tg = [x for x in tg if x[1] is not None and not math.isnan(x[1])]
+    for i, a, b in pts:
+        if a is None or math.isnan(a):
+            assert got[i] is None
+            continue
+        best = min((_hav(a, b, c, d), j) for j, c, d in tg)
+        assert got[i]["tid"] == best[1] and abs(got[i]["km"] - best[0]) < 1e-9
+
+
+def test_nearest_among_many_targets_of_the_same_part(spark):
+    p = spark.createDataFrame([(1, "a", 1.0, 1.0), (2, "b", 1.0, 1.0), (3, "c", 1.0, 1.0), (4, None, 1.0, 1.0)], "id int, m string, lat double, lon double")
+    t = spark.createDataFrame([("a", 1.0, 2.0), ("b", 1.0, 1.0), ("b", 1.0, 1.0), (None, 1.0, 1.0)], "m string, t_lat double, t_lon double")
+    rows = nearest_of_many(p, t, tie_cols=["t_lat", "t_lon"], part="m").collect()
+    assert {r["id"]: r["nearest"] and r["nearest"]["t_lon"] for r in rows} == {1: 2.0, 2: 1.0, 3: None, 4: None}
+    none = nearest_of_many(p, t.limit(0), tie_cols=["t_lat", "t_lon"], part="m").collect()
+    assert [r["nearest"] for r in none] == [None] * 4
+    assert nearest_of_many(p.limit(0), t, tie_cols=["t_lat", "t_lon"], part="m").count() == 0

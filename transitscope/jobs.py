@@ -452,6 +452,12 @@ def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.monthly_demand(D.timed_trips(Inputs(spark, data_dir).parsed))
 
 
+def hail_beyond_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each ride-hail pickup was from the nearest cab pickup of its month: where ride-hail
+    meets demand that cabs leave."""
+    return D.hail_beyond_cabs(D.timed_trips(Inputs(spark, data_dir, ["yellow", "green", "uber"]).parsed))
+
+
 def site_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each proposed site is busy, for planning service."""
     inp = Inputs(spark, data_dir)

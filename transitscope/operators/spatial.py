@@ -15,8 +15,8 @@ every target. Here the plane is cut into grid cells instead:
 
 The target side is counted first. Within `BROADCAST_MAX_ROWS` it is broadcast, so the
 point side is never shuffled; beyond it the joins fall back to shuffled equi-joins on the
-cell, where adaptive execution splits skewed cells. The nearest search needs the full
-target list for its fallback and therefore requires the broadcast case.
+cell, where adaptive execution splits skewed cells, and the nearest search compares cells
+with cells (see closest.py).
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql.types import StructType
 
 from transitscope.config import BROADCAST_MAX_ROWS, EARTH_RADIUS_KM
 from transitscope.functions.geo import cell_index, haversine_km, outside_block_km, radius_cell_sizes
+from transitscope.operators.closest import nearest_of_many
 
 _OFFSETS = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
 
@@ -388,16 +389,16 @@ def nearest(
     """key_cols plus `out_col` = struct(km, *target columns) of each point's nearest target.
 
     `key_cols` must identify a point row; ties on distance go to the smallest `tie_cols`.
-    One hash aggregation keyed by the point picks the winner; see nearest_candidates.
+    One hash aggregation keyed by the point picks the winner; see nearest_candidates. Targets too
+    many for a broadcast are searched by nearest_of_many.
     """
     # Check the size first: the tie-order window below runs in one task.
     stats = stats or target_stats(targets, target_lat)
+    cols = list(dict.fromkeys(list(key_cols) + [point_lat, point_lon]))
     if not stats.broadcast:
-        raise ValueError(
-            f"nearest search needs a target side of at most {BROADCAST_MAX_ROWS} rows; got {stats.rows}"
-        )
+        places = {"point_lat": point_lat, "point_lon": point_lon, "target_lat": target_lat, "target_lon": target_lon}
+        return nearest_of_many(points.select(*cols), targets, tie_cols=tie_cols, out_col=out_col, **places).select(*key_cols, out_col)
     ranked = ranked_targets(targets, tie_cols)
-    cols = list(dict.fromkeys(list(key_cols) + [point_lat, point_lon]))
     cands = nearest_candidates(
         points.select(*cols),
         ranked.select("_rank", target_lat, target_lon),
