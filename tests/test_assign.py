@@ -4,7 +4,9 @@ The coordinates are invented for the test."""
 
 import pytest
 
+from transitscope.operators import assign
 from transitscope.operators.assign import assign_routes, best_route, candidate_routes, near_trips, nearest_station
+from transitscope.operators.spatial import TargetStats
 
 
 @pytest.fixture()
@@ -69,3 +71,11 @@ def test_large_caps_keep_the_first_trips(spark):
     near = spark.range(9000).selectExpr("1 AS site_id", "'start' AS side", "'f' AS file_name", "id AS line_no", "0.1D AS km")
     got = sorted(r.line_no for r in assign.capped(near, 2000).collect())
     assert got == list(range(2000))
+
+
+def test_stations_of_trips_without_a_broadcast(small, monkeypatch):
+    _, od, stations = small
+    want = sorted(map(tuple, assign.trip_nearest_station(od, stations).collect()))
+    monkeypatch.setattr(assign, "target_stats", lambda *_: TargetStats(4, 41.0, broadcast=False))
+    assert sorted(map(tuple, assign.trip_nearest_station(od, stations).collect())) == want
+    assert len(want) == 8

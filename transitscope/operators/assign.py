@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from transitscope import storage
 from transitscope.config import CAP, RADIUS_KM
 from transitscope.functions.geo import haversine_km
+from transitscope.operators.closest import nearest_of_many
 from transitscope.operators.spatial import (
     nearest,
     nearest_candidates,
@@ -339,15 +340,30 @@ def site_to_site_flows(od: DataFrame, sites: DataFrame, radius_km: float = RADIU
     )
 
 
+def _stations_of_ends(best: DataFrame) -> DataFrame:
+    return best.select(
+        "file_name", "line_no",
+        F.col("_s.t_lat").alias("start_station_lat"), F.col("_s.t_lon").alias("start_station_lon"),
+        F.col("_s.km").alias("start_km"),
+        F.col("_e.t_lat").alias("end_station_lat"), F.col("_e.t_lon").alias("end_station_lon"),
+        F.col("_e.km").alias("end_km"),
+    )
+
+
 def trip_nearest_station(od: DataFrame, stations: DataFrame) -> DataFrame:
     """For each OD row, the nearest station to its start and to its end, with distances.
 
     Both ends go through one candidate search and one hash aggregation keyed by the trip.
+    Stations too many for a broadcast are searched for one end after the other.
     """
     targets = _station_targets(stations)
     stats = target_stats(targets, "t_lat")
     if not stats.broadcast:
-        raise ValueError(f"nearest search needs a station table within the broadcast bound; got {stats.rows}")
+        best = od.select("file_name", "line_no", *COORDS)
+        for side, out in (("start", "_s"), ("end", "_e")):
+            place = {"point_lat": f"{side}_lat", "point_lon": f"{side}_lon"}
+            best = nearest_of_many(best, targets, tie_cols=["t_lat", "t_lon"], out_col=out, **place)
+        return _stations_of_ends(best)
     ranked = ranked_targets(targets, ["t_lat", "t_lon"])
     sides = _trip_sides(od, ["file_name", "line_no"])
     cands = nearest_candidates(sides, ranked, tie_cols=["_rank"], out_col="_c", stats=stats)
@@ -360,13 +376,7 @@ def trip_nearest_station(od: DataFrame, stations: DataFrame) -> DataFrame:
     targets = ranked.select("_rank", "t_lat", "t_lon")
     best = attach_target(best, targets, "_ks", "_kms", "_s")
     best = attach_target(best, targets, "_ke", "_kme", "_e")
-    return best.select(
-        "file_name", "line_no",
-        F.col("_s.t_lat").alias("start_station_lat"), F.col("_s.t_lon").alias("start_station_lon"),
-        F.col("_s.km").alias("start_km"),
-        F.col("_e.t_lat").alias("end_station_lat"), F.col("_e.t_lon").alias("end_station_lon"),
-        F.col("_e.km").alias("end_km"),
-    )
+    return _stations_of_ends(best)
 
 
 def routes_at_ends(od: DataFrame, stations: DataFrame, radius_km: float, keep: list[str]) -> DataFrame:
