@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from conftest import lines_df
@@ -86,6 +87,17 @@ def test_stops_are_chosen_as_by_plain_greedy_search(spark):
     assert coverage.plan_new_stops(places.where("n < 0"), cells).count() == 0
 
 
+def test_reached_points_are_counted_by_rows_of_cells():
+    draw = random.Random(5)
+    cells = [(-0.5 + 0.25 * i, lon) for i in range(5) for lon in (-179.9, -179.6, 179.7, 179.95)]
+    places = [(draw.uniform(-1, 1), draw.choice((-1, 1)) * draw.uniform(179, 180), draw.randint(1, 9)) for _ in range(3000)]
+    batches = [pa.RecordBatch.from_arrays([*map(pa.array, zip(*places[i::3], strict=True))], names=["lat", "lon", "n"]) for i in range(3)]
+    # One row for each cell leaves the task, not one for each pair of a place and a cell.
+    [found] = coverage.count_reached(cells, 40.0)(iter(batches))
+    want = {c: sum(n for *p, n in places if km(p, c) < 40.0) for c in cells}
+    assert {(r["lat"], r["lon"]): r["n"] for r in found.to_pylist()} == want
+
+
 def uber(lat):
     return f'"4/1/2014 0:11:00",{lat},-73.99,"B02512"'
 
