@@ -324,6 +324,17 @@ def test_ngram_counts_merge_in_steps(monkeypatch):
     assert (lower == ngrams % 251).all()
 
 
+def test_language_model_files_grow_before_their_number(spark, monkeypatch):
+    assert 1.4e9 / language_model.tokens_per_file(1_400_000_000) <= 256
+    assert language_model.tokens_per_file(10**12) == language_model.MOST_FILE_TOKENS
+    monkeypatch.setattr(language_model, "FILE_TOKENS", 10)
+    monkeypatch.setattr(language_model, "FILES", 4)
+    texts = spark.createDataFrame([(f"w{i} w{i + 1} w{i * 7 % 90}",) for i in range(100)], "text string")
+    model = language_model.fit_words(texts)
+    model = language_model.fit_levels(language_model.numbered(texts, model), model, order=3)
+    assert all(len(level.first) - 1 <= 4 for level in model.levels)
+
+
 def test_language_model_probabilities_sum_to_one(docs):
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     model = language_model.fit_words(texts, file_tokens=500)

@@ -29,7 +29,7 @@ def write_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
     system.move(partial, name)
 
 
-@lru_cache(maxsize=512)
+@lru_cache(maxsize=4096)
 def open_arrays(path: str) -> dict[str, np.ndarray]:
     """The arrays of a file, memory-mapped where it lies on a mounted disk."""
     system, name = _place(path)
@@ -37,6 +37,8 @@ def open_arrays(path: str) -> dict[str, np.ndarray]:
     reader = pa.ipc.open_file(source)
     kinds = json.loads(reader.schema.metadata[b"kinds"])
     row = reader.get_batch(0)
+    if isinstance(source, pa.MemoryMappedFile):
+        source.close()  # the mapping lasts as long as its buffers; open files would be limited
     # The columns' own buffers stay in the mapped file; a value taken from a column would be a copy.
     return {key: np.frombuffer(row.column(key).buffers()[2] or b"", kind) for key, kind in kinds.items()}
 

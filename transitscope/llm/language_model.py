@@ -8,7 +8,7 @@ modified Kneser-Ney discounts) and backoff weights take one byte each.
 
 Texts are split into words twice: to count the words, and to write each text as the numbers of
 its words. Longer n-grams are counted, and texts scored, from those numbers. Counts come from
-every training document. The number of files grows with the corpus.
+every training document. Files grow with the corpus up to a size, then their number does.
 """
 
 from __future__ import annotations
@@ -33,11 +33,13 @@ from transitscope.llm.elias_fano import EliasFano, open_arrays, write_arrays
 
 END = b""  # stands behind every text, and before the first; no word is empty
 STEPS = 16  # a stored byte counts sixteenths of a decade
-CHUNK_TOKENS = 400_000
+CHUNK_TOKENS = 800_000
 CHUNK_BYTES = 2_000_000
 TABLE_WORDS = 250_000
 MERGED_ROWS = 500_000
 UNMET = -2
+FILE_TOKENS, MOST_FILE_TOKENS = 1_000_000, 8_000_000
+FILES = 256
 
 
 def stored(log10: np.ndarray) -> np.ndarray:
@@ -396,7 +398,13 @@ def _files(rows: DataFrame, write: Callable, n_files: int) -> tuple[int, ...]:
     return tuple(np.cumsum([0, *(sizes.get(i, 0) for i in range(n_files))]).tolist())
 
 
-def fit_words(texts: DataFrame, file_tokens: int) -> Model:
+def tokens_per_file(n_tokens: int) -> int:
+    """How many tokens a file of the trie stands for. Every chunk of text looks into nearly every file,
+    so files grow with the corpus before their number does, as far as a task's memory allows."""
+    return min(max(FILE_TOKENS, ceil(n_tokens / FILES)), MOST_FILE_TOKENS)
+
+
+def fit_words(texts: DataFrame, file_tokens: int | None = None) -> Model:
     """Count the words of the single text column and write the first level."""
     folder = storage.fresh_dir(texts.sparkSession, "ngram-trie")
     counts = texts.mapInArrow(count_words, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -404,16 +412,17 @@ def fit_words(texts: DataFrame, file_tokens: int) -> Model:
     n_tokens, n_words, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
-    bits = max(1, ceil(n_words / file_tokens).bit_length())
+    bits = max(1, ceil(n_words / (file_tokens or tokens_per_file(n_tokens))).bit_length())
     filed = counts.withColumn("part", F.shiftrightunsigned("hash", 64 - bits))
     first = _files(filed, write_words(folder), 2**bits) if n_words else (0,) * (2**bits + 1)
     return Model(folder, n_tokens, n_words, (once + 1) / (once + 2 * twice + 2), bits, first)
 
 
-def fit_levels(ids: DataFrame, model: Model, order: int, file_tokens: int) -> Model:
+def fit_levels(ids: DataFrame, model: Model, order: int, file_tokens: int | None = None) -> Model:
     """Count the n-grams of two to `order` words in the single column of numbered texts and write
     their levels. The driver sees sizes only, one number for each file."""
     parents = model.n_words
+    file_tokens = file_tokens or tokens_per_file(model.n_tokens)
     for level in range(2, order + 1) if parents else ():
         span = max(1, ceil(parents * min(1, file_tokens / model.n_tokens)))
         ngrams = ids.mapInArrow(count_ngrams(model, level, span), PACKED_DDL)
@@ -447,7 +456,7 @@ def score_numbered(docs: DataFrame, model: Model) -> DataFrame:
 SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
-def score_documents(docs: DataFrame, held_out: Column, order: int = 3, file_tokens: int = 1_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, order: int = 3, file_tokens: int | None = None) -> DataFrame:
     """Score every row with a model of the rows where `held_out` is false.
 
     Null counts as the empty text, which is an end alone. Repeated rows count and score each on
