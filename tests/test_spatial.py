@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitscope.operators import closest
 from transitscope.operators.closest import nearest_of_many
-from transitscope.operators.spatial import TargetStats, nearest, radius_candidates, radius_join
+from transitscope.operators.spatial import TargetStats, nearest, nearest_candidates, radius_candidates, radius_join
 
 
 def _hav(a, b, c, d):
@@ -98,3 +98,17 @@ def test_nearest_among_many_targets_of_the_same_part(spark):
     none = nearest_of_many(p, t.limit(0), tie_cols=["t_lat", "t_lon"], part="m").collect()
     assert [r["nearest"] for r in none] == [None] * 4
     assert nearest_of_many(p.limit(0), t, tie_cols=["t_lat", "t_lon"], part="m").count() == 0
+
+
+def test_nearest_compares_each_point_with_few_targets(spark):
+    rnd = random.Random(9)
+    tg = [(j, 40.7 + rnd.random() * 0.1, -74.0 + rnd.random() * 0.1) for j in range(100)]
+    pts = [(i, 40.5 + rnd.random() * 0.4, -74.2 + rnd.random() * 0.4) for i in range(500)]
+    p = spark.createDataFrame(pts, "pid int, lat double, lon double")
+    t = spark.createDataFrame(tg, "tid int, t_lat double, t_lon double")
+    rows = nearest_candidates(p, t, tie_cols=["tid"], out_col="n").select("pid", "n.tid", "n.km").collect()
+    assert len(rows) < 3 * len(pts)
+    got = {}
+    for r in rows:
+        got[r["pid"]] = min(got.get(r["pid"], (math.inf, 0)), (r["km"], r["tid"]))
+    assert all(got[i][1] == min((_hav(a, b, c, d), j) for j, c, d in tg)[1] for i, a, b in pts)
