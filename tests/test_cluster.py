@@ -2,6 +2,7 @@
 
 import random
 
+from transitscope.operators import cluster
 from transitscope.operators.cluster import clustering_cost, fit_hotspots, lloyd_rounds
 
 
@@ -52,3 +53,19 @@ def test_weighted_fit_matches_repeated_points(spark):
     weighted = sorted((r["lat"], r["lon"]) for r in fit_hotspots(point_weights(repeated), 3, 20, weight_col="n").collect())
     for (a, b), (c, d) in zip(sorted(centers), weighted):
         assert abs(a - c) < 0.002 and abs(b - d) < 0.002
+
+
+def test_hotspot_choice_fits_cells_where_they_hide_little(spark, monkeypatch):
+    fitted = []
+    fit = cluster.fit_hotspots
+    monkeypatch.setattr(cluster, "fit_hotspots", lambda points, *more: fitted.append(points.count()) or fit(points, *more))
+    # Three crowds, and the same ones a thousand times smaller.
+    place = "(id % 3) + (id div 3 % 20) / 10000 AS lat", "(id div 60) / 10000 AS lon", "2L AS n"
+    wide = spark.range(1200).selectExpr(*place)
+    for scale, k, few in ((1.0, 2, True), (0.001, 2, False)):
+        weights = wide.selectExpr(f"lat * {scale} AS lat", f"lon * {scale} AS lon", "n")
+        fitted.clear()
+        rows = cluster.hotspot_choice(weights, k, cells=cluster.summary(weights)).collect()
+        assert sum(r["n"] for r in rows) == 2400
+        assert abs(rows[0]["cost"] / scale**2 - 400) < 4
+        assert (max(fitted) < 1200) == few
