@@ -55,6 +55,14 @@ def test_weighted_fit_matches_repeated_points(spark):
         assert abs(a - c) < 0.002 and abs(b - d) < 0.002
 
 
+def test_points_of_a_saved_table_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "POINTS_PER_TASK", 100)
+    points = spark.range(1000).selectExpr("id / 1000 AS lat", "id / 500 AS lon").coalesce(1)
+    dealt = cluster.dealt(points)
+    assert dealt.rdd.getNumPartitions() == 10 and sorted(dealt.collect()) == sorted(points.collect())
+    assert cluster.dealt(points.limit(100)).rdd.getNumPartitions() == 1
+
+
 def test_hotspot_choice_fits_cells_where_they_hide_little(spark, monkeypatch):
     fitted = []
     fit = cluster.fit_hotspots
