@@ -80,6 +80,36 @@ def test_prefixes_grow_where_shingles_are_frequent():
     assert shingle_join.prefix(found[:3], found[:0], found[:0])[0] <= 3
 
 
+def first_parts(found):
+    """Sections of a set with the parts that a partner must share."""
+    none = np.zeros(0, np.int64)
+    return {s.number: (s, *shingle_join.prefix(s.parts, none, none, s.shared)) for s in shingle_join.divided(found)}
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 13, 60, 127, 128, 500, 1100, 5000])
+def test_linked_sets_meet_and_chance_meetings_are_rare(size):
+    rng = np.random.default_rng(size)
+
+    def numbers(count):
+        return rng.integers(-(2**63), 2**63 - 1, count)
+
+    for _ in range(20):
+        found = np.unique(numbers(size))
+        left_out = rng.integers(0, size * 15 // 100 + 1)
+        added = (100 * (size - left_out) - 85 * size) // 85
+        near = np.unique(np.concatenate((found[left_out:], numbers(added))))
+        one, other = first_parts(found), first_parts(near)
+        assert any(
+            len(np.intersect1d(a[2], b[2])) >= min(a[1], b[1])
+            and np.unpackbits((a[0].sketch ^ b[0].sketch).view(np.uint8)).sum() * a[0].sections <= left_out + added
+            for a, b in ((one[n], other[n]) for n in one.keys() & other.keys())
+        )
+        if size >= 60:
+            apart = first_parts(np.unique(np.concatenate((rng.permutation(found)[: size // 20], numbers(size - size // 20)))))
+            common = [len(np.intersect1d(one[n][2], apart[n][2])) for n in one.keys() & apart.keys()]
+            assert sum(common) <= size // 1000
+
+
 def divergence(rows, least, top):
     """The report in plain Python."""
     documents, counts = defaultdict(Counter), defaultdict(Counter)
