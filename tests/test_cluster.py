@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from transitscope.operators import cluster
 from transitscope.operators.cluster import clustering_cost, fit_hotspots, lloyd_rounds
 
@@ -77,3 +79,13 @@ def test_hotspot_choice_fits_cells_where_they_hide_little(spark, monkeypatch):
         assert sum(r["n"] for r in rows) == 2400
         assert abs(rows[0]["cost"] / scale**2 - 400) < 4
         assert (max(fitted) < 1200) == few
+
+
+def test_a_task_sends_one_exact_sum_for_each_center_with_points():
+    points = {"lat": [40.6, 40.7, 40.8], "lon": [-74.0] * 3, "lat_micro": [40600000, 40700000, 40800000],
+              "lat_rest": [1, 2, 3], "lon_micro": [-74000000] * 3, "lon_rest": [0] * 3}
+    batch = pa.RecordBatch.from_pydict(points)
+    centers = [(4, 40.6, -74.0), (5, 40.75, -74.0), (6, 40.75, -74.0), (7, 10.0, 10.0)]
+    [sums] = cluster._sums_by_center(centers)([batch, batch])
+    assert [tuple(r.values()) for r in sums.to_pylist()] == [
+        (4, 81200000, 2, -148000000, 0, 2), (5, 163000000, 10, -296000000, 0, 4)]
