@@ -89,3 +89,14 @@ def test_a_task_sends_one_exact_sum_for_each_center_with_points():
     [sums] = cluster._sums_by_center(centers)([batch, batch])
     assert [tuple(r.values()) for r in sums.to_pylist()] == [
         (4, 81200000, 2, -148000000, 0, 2), (5, 163000000, 10, -296000000, 0, 4)]
+
+
+def test_first_centers_are_sought_among_cells_and_moved_by_all_points(spark, monkeypatch):
+    pts, centers = _blobs(spark, 3000)
+    seen = []
+    monkeypatch.setattr(cluster, "fit_hotspots", lambda table, *args: seen.append(table.count()) or fit_hotspots(table, *args))
+    got = sorted((r["lat"], r["lon"]) for r in cluster.fit_all_points(pts, 3, 10).collect())
+    assert len(seen) == 1 and seen[0] < pts.count() / 4
+    means = pts.groupBy("file_name").agg({"lat": "avg", "lon": "avg"}).collect()
+    for a, b in zip(sorted((r["avg(lat)"], r["avg(lon)"]) for r in means), got, strict=True):
+        assert abs(a[0] - b[0]) < 1e-9 and abs(a[1] - b[1]) < 1e-9
