@@ -86,7 +86,7 @@ def test_a_task_sends_one_exact_sum_for_each_center_with_points():
               "lat_rest": [1, 2, 3], "lon_micro": [-74000000] * 3, "lon_rest": [0] * 3}
     batch = pa.RecordBatch.from_pydict(points)
     centers = [(4, 40.6, -74.0), (5, 40.75, -74.0), (6, 40.75, -74.0), (7, 10.0, 10.0)]
-    [sums] = cluster._sums_by_center(centers)([batch, batch])
+    [sums] = cluster._sums_by_center(centers)(cluster._packed([batch, batch]))
     assert [tuple(r.values()) for r in sums.to_pylist()] == [
         (4, 81200000, 2, -148000000, 0, 2), (5, 163000000, 10, -296000000, 0, 4)]
 
